@@ -1,0 +1,24 @@
+"""Writing result tables to the shared work folder."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame
+
+from sprayguard.session import new_work_dir
+
+
+def write_table(df: DataFrame, name: str, path: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet (to ``path`` or a fresh folder of this run) and read it back.
+
+    Reading the written table back cuts the lineage, so a lost executor never recomputes
+    the job from its inputs.
+    """
+    spark = df.sparkSession
+    target = path or os.path.join(new_work_dir(spark, name), name)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
+    return spark.read.parquet(target)
