@@ -247,3 +247,27 @@ def rain_source_comparison(spark: SparkSession, base_dir: str, settings: Setting
     daily = stations.station_daily_weather(stations.parsed_station_export(t.station_exports(), t.stations()))
     return stations.rain_source_comparison(pages, daily)
 
+
+
+# Reports
+
+
+def protection_reports(spark: SparkSession, base_dir: str, settings: Settings | None = None) -> DataFrame:
+    """One HTML report per farm, written as a table of reports."""
+    from sprayguard.operators.reports import render_reports
+
+    plan = _plan(spark, base_dir, settings)
+    reports = render_reports(plan.status, plan.settings.as_of, plan.settings.report_subject)
+    return write_table(reports, "protection_reports")
+
+
+def status_timeline(spark: SparkSession, base_dir: str, settings: Settings | None = None) -> DataFrame:
+    """The status replayed for every day of the configured period, with levels per day."""
+    from sprayguard.operators.timeline import seasons_between
+    from sprayguard.operators.timeline import status_timeline as replay
+
+    plan = _plan(spark, base_dir, settings)
+    s = plan.settings
+    seasons = seasons_between(s.timeline_first_day, s.timeline_last_day)
+    intervals = {season: plan.intervals_for(season) for season in seasons}
+    return replay(spark, plan.treatments, plan.rain_lookup, intervals, plan.tables.farm_stations(), plan.series, s)
