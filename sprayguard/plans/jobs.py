@@ -271,3 +271,35 @@ def status_timeline(spark: SparkSession, base_dir: str, settings: Settings | Non
     seasons = seasons_between(s.timeline_first_day, s.timeline_last_day)
     intervals = {season: plan.intervals_for(season) for season in seasons}
     return replay(spark, plan.treatments, plan.rain_lookup, intervals, plan.tables.farm_stations(), plan.series, s)
+
+
+# Streams
+
+
+def landed_export_ingest(spark: SparkSession, base_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Stream the landing listing into the append-only raw table and return the table."""
+    import os
+
+    from sprayguard.session import new_work_dir
+    from sprayguard.streaming.ingest import RAW_COLUMNS, ingest_landed_exports, landed_files
+
+    work = new_work_dir(spark, "landed_export_ingest")
+    raw = os.path.join(work, "raw_exports")
+    files = landed_files(spark, base_dir, "export_files.parquet")
+    log_rows = OrchardTables(spark, base_dir).spray_log().drop("farm_id")
+    ingest_landed_exports(files, log_rows, raw, os.path.join(work, "checkpoint")).awaitTermination()
+    return spark.read.parquet(raw).select(*RAW_COLUMNS)
+
+
+def rain_stream_daily(spark: SparkSession, base_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Stream the reading feed into daily totals with corrections applied, and return them."""
+    import os
+
+    from sprayguard.session import new_work_dir
+    from sprayguard.streaming.rain_daily import current_daily_rain, reading_stream, start_daily_rain
+
+    work = new_work_dir(spark, "rain_stream_daily")
+    out = os.path.join(work, "daily_rain")
+    readings = reading_stream(spark, base_dir, "rain_readings.parquet")
+    start_daily_rain(readings, out, os.path.join(work, "checkpoint")).awaitTermination()
+    return current_daily_rain(spark, out)
