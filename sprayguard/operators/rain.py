@@ -47,9 +47,12 @@ def range_totals(series: DataFrame, ranges: DataFrame, cut_seconds: int) -> Data
     none), ``n_values`` (readings with a value) and ``n_any`` (readings, NULL ones too).
     An empty or reversed range gives 0 readings.
     """
-    bounds = ranges.groupBy("station_id").agg(
-        F.min("lo_day").alias("first_day"), F.max("hi_day").alias("last_day")
+    ends = F.array(
+        F.struct(F.col("lo_day").alias("day"), F.col("lo_part").alias("part")),
+        F.struct(F.col("hi_day").alias("day"), F.col("hi_part").alias("part")),
     )
+    points = ranges.select("station_id", F.inline(ends)).distinct()
+    bounds = points.groupBy("station_id").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     start = F.col("first_day").cast("timestamp_ntz")
     stop = F.date_add("last_day", 1).cast("timestamp_ntz")
     readings = (
@@ -65,9 +68,7 @@ def range_totals(series: DataFrame, ranges: DataFrame, cut_seconds: int) -> Data
         )
     )
     zero = [F.lit(0).cast(RAIN_DECIMAL).alias("rain"), F.lit(0).cast("long").alias("n_values"), F.lit(0).cast("long").alias("n_any")]
-    points = ranges.select("station_id", F.col("lo_day").alias("day"), F.col("lo_part").alias("part"), *zero).unionByName(
-        ranges.select("station_id", F.col("hi_day").alias("day"), F.col("hi_part").alias("part"), *zero)
-    )
+    points = points.select("station_id", "day", "part", *zero)
     buckets = (
         readings.unionByName(points)
         .groupBy("station_id", "day", "part")

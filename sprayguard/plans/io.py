@@ -22,3 +22,16 @@ def write_table(df: DataFrame, name: str, path: str | None = None, partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     return spark.read.parquet(target)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for intermediates that several branches of a plan read (governing treatments,
+    the status table), so their inputs are scanned once and a lost executor recomputes
+    nothing upstream of them.
+    """
+    from sprayguard.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

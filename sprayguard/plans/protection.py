@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from sprayguard.operators import catalogs, overview, status, treatments, weather
+from sprayguard.plans.io import materialize
 from sprayguard.settings import Settings
 from sprayguard.sources.tables import OrchardTables
 
@@ -61,7 +62,7 @@ class ProtectionPlan:
 
     @cached_property
     def governing(self) -> DataFrame:
-        return status.governing_treatment(self.last, self.rain_lookup, self.intervals, self.settings)
+        return materialize(status.governing_treatment(self.last, self.rain_lookup, self.intervals, self.settings))
 
     @cached_property
     def series(self) -> DataFrame:
@@ -73,7 +74,9 @@ class ProtectionPlan:
 
     @cached_property
     def status(self) -> DataFrame:
-        return status.protection_status(self.governing, self.tables.farm_stations(), self.series, self.settings)
+        return materialize(
+            status.protection_status(self.governing, self.tables.farm_stations(), self.series, self.settings)
+        )
 
     @cached_property
     def cells(self) -> DataFrame:
