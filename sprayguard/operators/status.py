@@ -15,6 +15,7 @@ from sprayguard.operators.rain import instant_bound, range_totals, time_of_day_s
 from sprayguard.operators.treatments import tracked, usable
 from sprayguard.operators.weather import RAIN_DECIMAL
 from sprayguard.settings import Settings
+from sprayguard.sources.io import materialize
 
 CELL = ["farm_id", "field", "variety", "reason"]
 STATUS_COLUMNS = (
@@ -211,8 +212,11 @@ def application_exposure(
         .agg(F.max(rain_max).alias("rain_max"))
     )
     order = Window.partitionBy(*CELL).orderBy("treated_on")
-    apps = per_day.withColumn("next_day", F.lead("treated_on").over(order)).join(
-        farms.select("farm_id", "station_id"), "farm_id", "left"
+    apps = materialize(
+        per_day.withColumn("next_day", F.lead("treated_on").over(order)).join(
+            farms.select("farm_id", "station_id"), "farm_id", "left"
+        ),
+        "applications",
     )
     cut = time_of_day_seconds(settings.as_of)
     end_day, end_part = instant_bound(settings.as_of, cut)

@@ -20,6 +20,7 @@ from sprayguard.operators.status import CELL, with_thresholds
 from sprayguard.operators.treatments import tracked, usable
 from sprayguard.operators.weather import RAIN_DECIMAL
 from sprayguard.settings import Settings, season_for_month
+from sprayguard.sources.io import materialize
 
 
 def seasons_between(first_day: dt.date, last_day: dt.date) -> list[str]:
@@ -61,7 +62,7 @@ def status_timeline(
         *CELL, "treated_on", F.explode(F.sequence(span_start, span_end)).alias("day")
     )
     cells = days.withColumn("season", season_of(F.col("day"))).join(best, [*CELL, "treated_on", "season"])
-    cells = cells.join(farms.select("farm_id", "station_id"), "farm_id", "left")
+    cells = materialize(cells.join(farms.select("farm_id", "station_id"), "farm_id", "left"), "timeline_cells")
     hi_part = F.lit(1 if cut else 0)
     ranges = cells.where(F.col("station_id").isNotNull()).select(
         "station_id", F.col("treated_on").alias("lo_day"), F.lit(0).alias("lo_part"),
@@ -72,7 +73,7 @@ def status_timeline(
         "station_id", F.col("first_day").alias("lo_day"), F.lit(0).alias("lo_part"),
         F.col("day").alias("hi_day"), hi_part.alias("hi_part"),
     ).distinct()
-    totals = range_totals(series, ranges.unionByName(coverage).distinct(), cut)
+    totals = materialize(range_totals(series, ranges.unionByName(coverage).distinct(), cut), "timeline_rain")
     rain = totals.select(
         "station_id", F.col("lo_day").alias("treated_on"), F.col("hi_day").alias("day"), "rain"
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sprayguard.operators import catalogs, overview, stations, status, treatments, weather
-from sprayguard.plans.io import write_table
+from sprayguard.sources.io import write_table
 from sprayguard.plans.protection import ProtectionPlan
 from sprayguard.settings import Settings
 from sprayguard.sources.exports import current_exports as choose_current_exports
@@ -145,7 +145,7 @@ def protection_status(spark: SparkSession, base_dir: str, settings: Settings | N
     plan = _plan(spark, base_dir, settings)
     plan.validate_catalogs()
     write_table(plan.rejects, "treatment_rejects")
-    return write_table(plan.status, "protection_status")
+    return plan.status
 
 def farm_weather_coverage(spark: SparkSession, base_dir: str, settings: Settings | None = None) -> DataFrame:
     """Farms whose reports lack rain, and why."""

@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from sprayguard.operators import catalogs, overview, status, treatments, weather
-from sprayguard.plans.io import materialize
+from sprayguard.sources.io import materialize
 from sprayguard.settings import Settings
 from sprayguard.sources.tables import OrchardTables
 
@@ -62,7 +62,9 @@ class ProtectionPlan:
 
     @cached_property
     def governing(self) -> DataFrame:
-        return materialize(status.governing_treatment(self.last, self.rain_lookup, self.intervals, self.settings))
+        return materialize(
+            status.governing_treatment(self.last, self.rain_lookup, self.intervals, self.settings), "governing"
+        )
 
     @cached_property
     def series(self) -> DataFrame:
@@ -75,7 +77,7 @@ class ProtectionPlan:
     @cached_property
     def status(self) -> DataFrame:
         return materialize(
-            status.protection_status(self.governing, self.tables.farm_stations(), self.series, self.settings)
+            status.protection_status(self.governing, self.tables.farm_stations(), self.series, self.settings), "protection_status"
         )
 
     @cached_property

@@ -1,4 +1,4 @@
-"""Writing result tables to the shared work folder."""
+"""Sinks: writing result tables and intermediates to the shared work folder."""
 
 from __future__ import annotations
 
@@ -24,14 +24,12 @@ def write_table(df: DataFrame, name: str, path: str | None = None, partition_by:
     return spark.read.parquet(target)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it back.
 
     Used for intermediates that several branches of a plan read (governing treatments,
-    the status table), so their inputs are scanned once and a lost executor recomputes
-    nothing upstream of them.
+    the status table): their inputs are scanned once, the lineage is cut, and a lost
+    executor recomputes nothing upstream of them. Parquet keeps the copy columnar and
+    needs a single pass, where an RDD checkpoint would compute the rows twice.
     """
-    from sprayguard.session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return write_table(df, name)
