@@ -20,7 +20,7 @@ def landed_files(spark: SparkSession, listing_dir: str, listing_glob: str = "*.p
 
     Unfinished downloads ('.part', '.crdownload') and other copies never reach the sink.
     """
-    reader = spark.readStream.schema(LISTING_SCHEMA).option("pathGlobFilter", listing_glob)
+    reader = spark.readStream.schema(LISTING_SCHEMA).option("pathGlobFilter", listing_glob).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(listing_dir).where(F.col("path").endswith(COMPLETE_SUFFIX))

@@ -77,7 +77,7 @@ def update_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Itera
 
 
 def reading_stream(spark: SparkSession, readings_dir: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(READINGS_SCHEMA).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(READINGS_SCHEMA).option("pathGlobFilter", glob).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(readings_dir)
