@@ -303,3 +303,11 @@ def rain_stream_daily(spark: SparkSession, base_dir: str, settings: Settings | N
     readings = reading_stream(spark, base_dir, "rain_readings.parquet")
     start_daily_rain(readings, out, os.path.join(work, "checkpoint")).awaitTermination()
     return current_daily_rain(spark, out)
+
+
+def overview_matrix(spark: SparkSession, base_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Cell labels in wide form, one column per tracked reason, as sent to a spreadsheet."""
+    from sprayguard.operators.reports import overview_matrix as matrix
+
+    plan = _plan(spark, base_dir, settings)
+    return matrix(plan.cells, list(plan.settings.tracked_reasons))
