@@ -311,3 +311,26 @@ def overview_matrix(spark: SparkSession, base_dir: str, settings: Settings | Non
 
     plan = _plan(spark, base_dir, settings)
     return matrix(plan.cells, list(plan.settings.tracked_reasons))
+
+
+def status_incremental_refresh(spark: SparkSession, base_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Keep the status table current from the export and reading streams; return the table."""
+    from sprayguard.session import new_work_dir
+    from sprayguard.streaming.refresh import refresh_status
+
+    s = settings or Settings()
+    t = OrchardTables(spark, base_dir)
+    return refresh_status(
+        spark,
+        new_work_dir(spark, "status_incremental_refresh"),
+        base_dir,
+        "export_files.parquet",
+        base_dir,
+        "rain_readings.parquet",
+        t.spray_log().drop("farm_id"),
+        t.farm_stations(),
+        t.rainfastness(),
+        t.variety_classes(),
+        t.interval_rules(),
+        s,
+    )
