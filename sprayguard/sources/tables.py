@@ -33,23 +33,18 @@ NTZ_COLUMNS = {
 }
 
 
-# Tables that grow with the data. A scan of these is spread over the session's cores
-# when its files yield too few splits (a few files of one row group each); on a cluster,
-# where a large table has many files, the condition never holds and nothing changes.
-GROWING_TABLES = ("spray_log", "rain_readings", "station_exports", "weather_pages", "export_files", "farm_stations")
-
 
 class OrchardTables:
     """Lazily reads the tables of one folder (``<base_dir>/<name>.parquet``).
 
     Every accessor returns a fresh DataFrame over the Parquet files, so Catalyst prunes
-    columns and pushes filters into each scan (both pass through a round-robin spread).
+    columns and pushes filters into each scan. Scans are split by the files' row groups;
+    nothing is repartitioned before the first shuffle a job needs anyway.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, spread_scans: bool = True):
+    def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
-        self.spread_scans = spread_scans
 
     def path(self, name: str) -> str:
         return os.path.join(self.base_dir, f"{name}.parquet")
@@ -62,12 +57,7 @@ class OrchardTables:
             for c in TABLE_COLUMNS.get(name, tuple(df.columns))
             if c in df.columns
         ]
-        out = df.select(*cols)
-        if self.spread_scans and name in GROWING_TABLES:
-            cores = self.spark.sparkContext.defaultParallelism
-            if df.rdd.getNumPartitions() * 2 <= cores:
-                out = out.repartition(cores)
-        return out
+        return df.select(*cols)
 
     def farm_stations(self) -> DataFrame:
         return self.table("farm_stations")
