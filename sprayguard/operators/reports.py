@@ -109,5 +109,9 @@ def overview_matrix(cells: DataFrame, reasons: list[str]) -> DataFrame:
 
 
 def export_overview(cells: DataFrame, path: str, reasons: list[str]) -> None:
-    """Replace ``path`` with the label matrix as CSV with a header, one folder per farm."""
-    overview_matrix(cells, reasons).write.mode("overwrite").partitionBy("farm_id").option("header", True).csv(path)
+    """Write the label matrix to the new folder ``path`` as CSV with a header, one folder per farm.
+
+    Each export goes to a folder of its own; an existing ``path`` is an error, so an
+    earlier export is never replaced or removed.
+    """
+    overview_matrix(cells, reasons).write.mode("errorifexists").partitionBy("farm_id").option("header", True).csv(path)

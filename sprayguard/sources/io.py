@@ -4,20 +4,42 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sprayguard.session import new_work_dir
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet folder was written to the end (it holds Spark's ``_SUCCESS`` marker)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` to ``path`` unless a complete write is already there.
+
+    Used for micro-batch outputs: a replayed batch reads the same offsets and would write
+    the same rows, so a folder already written to the end is kept as it is. Nothing is
+    deleted; an unfinished earlier attempt leaves only Spark's hidden temporary files.
+    """
+    if is_complete(df.sparkSession, path):
+        return
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
 def write_table(df: DataFrame, name: str, path: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet (to ``path`` or a fresh folder of this run) and read it back.
+    """Write ``df`` as Parquet (to a new ``path`` or a fresh folder of this run) and read it back.
 
     Reading the written table back cuts the lineage, so a lost executor never recomputes
-    the job from its inputs.
+    the job from its inputs. An existing ``path`` is an error: nothing is replaced.
     """
     spark = df.sparkSession
     target = path or os.path.join(new_work_dir(spark, name), name)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprayguard.sources.exports import COMPLETE_SUFFIX
+from sprayguard.sources.io import write_once
 
 LISTING_SCHEMA = "file_id bigint, farm_id bigint, path string, size_bytes bigint, ctime timestamp_ntz"
 RAW_COLUMNS = (
@@ -26,9 +27,9 @@ def landed_files(spark: SparkSession, listing_dir: str, listing_glob: str = "*.p
     return reader.parquet(listing_dir).where(F.col("path").endswith(COMPLETE_SUFFIX))
 
 
-def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
-    """Write one micro-batch to its own folder, replacing it when the batch is replayed."""
-    df.write.mode("overwrite").parquet(os.path.join(table_path, f"batch_id={batch_id}"))
+def write_batch(df: DataFrame, table_path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Write one micro-batch to its own ``batch_id=`` folder, once; a replay keeps it."""
+    write_once(df, os.path.join(table_path, f"batch_id={batch_id}"), partition_by)
 
 
 def read_batches(spark: SparkSession, table_path: str, schema: str | None = None) -> DataFrame:
@@ -45,14 +46,17 @@ def ingest_landed_exports(
     """Append the log rows of each newly landed complete export to the raw table.
 
     ``log_rows`` holds the decoded rows of every export keyed by ``file_id`` (without a
-    farm column; the listing supplies it); a batch's files select theirs with a join.
-    Returns the started query.
+    farm column; the listing supplies it); each micro-batch's files select theirs with a
+    stream-static join. The Parquet file sink records committed files in its metadata
+    log, so a restart neither repeats nor loses a file and readers never see a partial
+    batch. Returns the started query.
     """
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("file_id", "path", "ctime", "farm_id").join(log_rows, "file_id")
-        write_batch(rows.select(*RAW_COLUMNS), raw_path, batch_id)
-
-    writer = files.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+    rows = files.select("file_id", "path", "ctime", "farm_id").join(log_rows, "file_id").select(*RAW_COLUMNS)
+    writer = (
+        rows.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", raw_path)
+        .option("checkpointLocation", checkpoint)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

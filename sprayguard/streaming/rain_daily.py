@@ -4,6 +4,10 @@ State per (station, day) holds the chosen delivery of each reading time of that
 at most one entry per reading, so state stays bounded per key however many deliveries
 arrive. There is no watermark: a reading that arrives late, however late, or a
 correction, still updates its day.
+
+Each update of a day is appended as a new version of that day's row through the Parquet
+file sink, which commits exactly once per micro-batch; readers take the latest version
+per station and day. Nothing is rewritten in place.
 """
 
 from __future__ import annotations
@@ -16,16 +20,16 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sprayguard.streaming.ingest import write_batch
 
 READINGS_SCHEMA = "station_id string, ts timestamp_ntz, rain_mm double, received_at timestamp_ntz"
-DAILY_SCHEMA = "station_id string, day date, rain_mm decimal(18,3), n_readings bigint"
-# Per reading time of the day: seconds since midnight, delivery time, value.
-STATE_SCHEMA = "seconds array<int>, received array<timestamp_ntz>, value array<double>"
+DAILY_SCHEMA = "station_id string, day date, rain_mm decimal(18,3), n_readings bigint, version bigint"
+# Per reading time of the day: seconds since midnight, delivery time, value; and the
+# number of times the day was emitted.
+STATE_SCHEMA = "seconds array<int>, received array<timestamp_ntz>, value array<double>, version bigint"
 
 _MM = decimal.Decimal("0.001")
 
@@ -49,8 +53,9 @@ def _value(v):
 def update_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     station_id, day = key
     chosen: dict[int, tuple] = {}
+    version = 0
     if state.exists:
-        seconds, received, values = state.get
+        seconds, received, values, version = state.get
         for s, r, v in zip(seconds, received, values):
             chosen[int(s)] = (pd.Timestamp(r), _value(v))
     for pdf in batches:
@@ -61,8 +66,9 @@ def update_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Itera
             if old is None or _newer(recv, val, old[0], old[1]):
                 chosen[s] = (recv, val)
     keys = sorted(chosen)
+    version += 1
     state.update(
-        (keys, [chosen[k][0].to_pydatetime() for k in keys], [chosen[k][1] for k in keys])
+        (keys, [chosen[k][0].to_pydatetime() for k in keys], [chosen[k][1] for k in keys], version)
     )
     values = [chosen[k][1] for k in keys if chosen[k][1] is not None]
     total = sum((decimal.Decimal(repr(v)).quantize(_MM, rounding=decimal.ROUND_HALF_UP) for v in values), decimal.Decimal(0))
@@ -72,6 +78,7 @@ def update_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Itera
             "day": [day if isinstance(day, dt.date) else pd.Timestamp(day).date()],
             "rain_mm": [total if values else None],
             "n_readings": [len(values)],
+            "version": [version],
         }
     )
 
@@ -84,21 +91,31 @@ def reading_stream(spark: SparkSession, readings_dir: str, glob: str = "*.parque
 
 
 def start_daily_rain(readings: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
-    """Start the stream that keeps per-day totals; each batch writes the days it changed."""
+    """Start the stream that keeps per-day totals; each batch appends the days it changed."""
     daily = readings.withColumn("day", F.to_date("ts")).groupBy("station_id", "day").applyInPandasWithState(
-        update_day, DAILY_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        update_day, DAILY_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    writer = (
+        daily.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", out_path)
+        .option("checkpointLocation", checkpoint)
     )
-    writer = daily.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_batch(batch, out_path, batch_id)
-    ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def current_daily_rain(spark: SparkSession, out_path: str) -> DataFrame:
-    """The latest version of every station day written so far."""
-    rows = spark.read.parquet(out_path)
-    latest = Window.partitionBy("station_id", "day").orderBy(F.col("batch_id").desc())
-    return rows.withColumn("rank", F.row_number().over(latest)).where("rank = 1").select(
-        "station_id", "day", F.col("rain_mm").cast("decimal(18,3)"), F.col("n_readings").cast("bigint")
+    """The latest version of every station day written so far (one aggregate, combined map-side)."""
+    latest = F.max_by(F.struct("rain_mm", "n_readings"), "version")
+    return (
+        spark.read.parquet(out_path)
+        .groupBy("station_id", "day")
+        .agg(latest.alias("latest"))
+        .select(
+            "station_id",
+            "day",
+            F.col("latest.rain_mm").cast("decimal(18,3)").alias("rain_mm"),
+            F.col("latest.n_readings").cast("bigint").alias("n_readings"),
+        )
     )

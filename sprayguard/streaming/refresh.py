@@ -5,12 +5,14 @@ micro-batch lands its rows in raw tables, finds the farms it touches (a new comp
 export of the farm, or new readings of the farm's station), recomputes the status of those
 farms only, from everything landed so far, and replaces their rows in the status table.
 
-The status table is partitioned into farm buckets, and a batch rewrites only the buckets
-of the farms it touched: the merged bucket contents are first written to a staging folder,
-then swapped in with dynamic partition overwrite, so the table is never read and written
-in the same step. Raw tables get one ``batch_id=`` folder per micro-batch, replaced when a
-batch is replayed; with the stream's checkpoint, a restart resumes and ends at the same
-table.
+The status table is split into farm buckets and kept as versions: a batch writes new
+contents only for the buckets of the farms it touched, under its own ``batch_id=``
+folder, and records which buckets it replaced. The current table takes, per bucket, the
+version of the latest batch that replaced it; nothing is rewritten in place, so the table
+is never read and written in the same step. Every batch output is written once; a
+replayed batch (same offsets, same rows) keeps what is there, so with the stream's
+checkpoint a restart resumes and ends at the same table. Old versions stay until an
+operator compacts the table.
 """
 
 from __future__ import annotations
@@ -23,10 +25,15 @@ from pyspark.sql import functions as F
 from sprayguard.operators import catalogs, status, treatments
 from sprayguard.operators.weather import weather_series
 from sprayguard.settings import Settings
-from sprayguard.sources.io import write_table
+from sprayguard.sources.io import write_once
 from sprayguard.streaming.ingest import landed_files, write_batch
 from sprayguard.streaming.rain_daily import reading_stream
 
+STATUS_TABLE_SCHEMA = (
+    "farm_id bigint, field string, variety string, reason string, product string, treated_on date, "
+    "days_since int, days_min double, days_max double, rain_since decimal(18,3), rain_min double, "
+    "rain_max double, batch_id bigint, farm_bucket int"
+)
 EVENT_COLUMNS = (
     "kind", "file_id", "farm_id", "path", "size_bytes", "ctime", "station_id", "ts", "rain_mm", "received_at",
 )
@@ -96,9 +103,10 @@ class StatusRefresh:
             .unionByName(self.farms.join(readings.select("station_id").distinct(), "station_id").select("farm_id"))
             .distinct()
         )
-        touched = write_table(touched, "touched_farms", self.path(f"staging/touched/batch_id={batch_id}"))
+        touched_path = self.path(f"staging/touched/batch_id={batch_id}")
+        write_once(touched, touched_path)
         batch.unpersist()
-        self._refresh(touched, batch_id)
+        self._refresh(self.spark.read.parquet(touched_path), batch_id)
 
     def _refresh(self, touched: DataFrame, batch_id: int) -> None:
         s = self.settings
@@ -114,19 +122,23 @@ class StatusRefresh:
         governing = status.governing_treatment(last, self.rain_lookup, self.intervals, s)
         fresh = status.protection_status(governing, farms, series, s).withColumn("farm_bucket", farm_bucket(F.col("farm_id"), self.buckets))
         buckets = touched.select(farm_bucket(F.col("farm_id"), self.buckets).alias("farm_bucket")).distinct()
-        table = self.path("status")
-        if self._exists(table):
-            kept = (
-                self.spark.read.parquet(table)
-                .join(buckets, "farm_bucket", "left_semi")
-                .join(touched, "farm_id", "left_anti")
-            )
+        current = self._current_status()
+        if current is not None:
+            kept = current.join(buckets, "farm_bucket", "left_semi").join(touched, "farm_id", "left_anti")
             merged = kept.unionByName(fresh)
         else:
             merged = fresh
-        staged = write_table(merged, "status_staging", self.path(f"staging/status/batch_id={batch_id}"))
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        staged.write.mode("overwrite").partitionBy("farm_bucket").parquet(table)
+        write_once(merged, self.path(f"status/batch_id={batch_id}"), ["farm_bucket"])
+        write_once(buckets, self.path(f"status_versions/batch_id={batch_id}"))
+
+    def _current_status(self) -> DataFrame | None:
+        """Per bucket, the rows of the latest batch that replaced it; None before the first batch."""
+        versions_path = self.path("status_versions")
+        if not self._exists(versions_path):
+            return None
+        latest = self.spark.read.parquet(versions_path).groupBy("farm_bucket").agg(F.max("batch_id").alias("batch_id"))
+        rows = self.spark.read.schema(STATUS_TABLE_SCHEMA).parquet(self.path("status"))
+        return rows.join(latest, ["farm_bucket", "batch_id"], "left_semi").drop("batch_id")
 
     def start(self, listing: DataFrame, readings: DataFrame, available_now: bool = True):
         writer = self.events(listing, readings).writeStream.foreachBatch(self.process).option(
@@ -136,7 +148,10 @@ class StatusRefresh:
         return writer.start()
 
     def status_table(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("status")).drop("farm_bucket").select(*status.STATUS_COLUMNS)
+        current = self._current_status()
+        if current is None:
+            return self.spark.createDataFrame([], STATUS_TABLE_SCHEMA).select(*status.STATUS_COLUMNS)
+        return current.select(*status.STATUS_COLUMNS)
 
 
 def refresh_status(
