@@ -152,11 +152,16 @@ def rain_source_comparison(page_rows: DataFrame, export_daily: DataFrame) -> Dat
     )
 
 
-def union_batches(frames: list[DataFrame]) -> DataFrame:
-    """Stack tables by column name, keeping duplicates; missing columns become NULL."""
+def union_batches(frames: list[DataFrame], order_by: list[str] | None = None) -> DataFrame:
+    """Stack batches of weather rows (say, one per month) by column name.
+
+    Duplicates are kept and a column missing from a batch becomes NULL. With
+    ``order_by``, rows are sorted within each partition only: a union needs no shuffle,
+    and a global sort of every row would add one.
+    """
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    return out.sortWithinPartitions(*order_by) if order_by else out
 
 
