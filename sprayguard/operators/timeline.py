@@ -44,7 +44,11 @@ def status_timeline(
     """One row per replayed day and cell with a treatment by then: product, date, levels."""
     first_day, last_day, hour = settings.timeline_first_day, settings.timeline_last_day, settings.timeline_hour
     cut = hour * 3600
-    applied = tracked(usable(treatments), settings).select(*CELL, "product", "treated_on").distinct()
+    # Written once: both the threshold pick and the validity ranges read it, and the log
+    # is parsed a single time.
+    applied = materialize(
+        tracked(usable(treatments), settings).select(*CELL, "product", "treated_on").distinct(), "timeline_applications"
+    )
     best = None
     for season, intervals in intervals_by_season.items():
         rows = with_thresholds(applied, rain_lookup, intervals, settings).withColumn("season", F.lit(season))
