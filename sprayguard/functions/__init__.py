@@ -4,6 +4,7 @@ from sprayguard.functions.dates import (
     day_month_year,
     days_between,
     parse_station_time,
+    parsed_in_year,
     round_trips,
     season_of,
     wall_clock_text,
@@ -29,6 +30,7 @@ __all__ = [
     "html_escape",
     "override_reason",
     "parse_station_time",
+    "parsed_in_year",
     "planting_year_of",
     "round_trips",
     "season_of",

@@ -22,6 +22,15 @@ def day_month_year(text: Column) -> Column:
     return F.when(text.rlike(DAY_MONTH_YEAR_TEXT), F.try_to_date(text, "d/M/yyyy"))
 
 
+def parsed_in_year(text: Column, day: Column, year: int) -> Column:
+    """Whether ``day``, parsed from ``text`` by :func:`day_month_year`, falls in ``year``.
+
+    Text that parses ends in its four year digits, so the year is read off the text and
+    the date is parsed once per row, in the projection, rather than once per bound.
+    """
+    return (F.substring(text, -4, 4) == F.lit(f"{year:04d}")) & day.isNotNull()
+
+
 def round_trips(text: Column, fmt: str) -> Column:
     """True only when the text parses under ``fmt`` and formats back to the same text."""
     parsed = F.try_to_date(text, fmt)

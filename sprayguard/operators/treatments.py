@@ -7,8 +7,6 @@ up in one task.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from sprayguard.functions import (
     decimal_comma,
     field_of,
     override_reason,
+    parsed_in_year,
     planting_year_of,
     round_trips,
     variety_of,
@@ -29,10 +28,6 @@ TREATMENT_COLUMNS = ("farm_id", "file_id", "row_no", "treated_on", "plot", "fiel
 LOG_LINE_COLUMNS = ("datum", "anlage", "mittel", "grund", "menge", "einheit", "bemerkung")
 
 
-def in_year(day, year: int):
-    return (day >= F.lit(dt.date(year, 1, 1))) & (day < F.lit(dt.date(year + 1, 1, 1)))
-
-
 def current_log_rows(spray_log: DataFrame, export_files: DataFrame, year: int) -> DataFrame:
     """Log rows of the newest complete export of each farm for ``year``."""
     chosen = current_exports(export_files, year).select("file_id")
@@ -60,7 +55,7 @@ def treatment_rows(spray_log: DataFrame, export_files: DataFrame, settings: Sett
     with a NULL reason. Case and spaces are kept, and exact repeats stay.
     """
     parsed = parse_log_rows(current_log_rows(spray_log, export_files, settings.year), settings)
-    dated = parsed.where(in_year(F.col("treated_on"), settings.year))
+    dated = parsed.where(parsed_in_year(F.col("datum"), F.col("treated_on"), settings.year))
     return dated.select(
         "farm_id",
         "file_id",
@@ -87,7 +82,7 @@ def treatment_rejects(spray_log: DataFrame, export_files: DataFrame, settings: S
     )
     cause = (
         F.when(F.col("treated_on").isNull(), F.lit("bad_date"))
-        .when(in_year(F.col("treated_on"), settings.year) & missing_key, F.lit("missing_key"))
+        .when(parsed_in_year(F.col("datum"), F.col("treated_on"), settings.year) & missing_key, F.lit("missing_key"))
     )
     return (
         parsed.select("farm_id", "file_id", "row_no", "datum", "anlage", "mittel", "grund", cause.alias("reject_reason"))
@@ -170,7 +165,7 @@ def product_amounts(spray_log: DataFrame, export_files: DataFrame, settings: Set
     rows = current_log_rows(spray_log, export_files, settings.year)
     day = day_month_year(F.col("datum"))
     return (
-        rows.where(in_year(day, settings.year))
+        rows.where(parsed_in_year(F.col("datum"), day, settings.year))
         .groupBy(
             F.col("mittel").alias("product"),
             F.col("einheit").alias("unit"),

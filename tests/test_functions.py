@@ -13,6 +13,7 @@ from sprayguard.functions import (
     html_escape,
     override_reason,
     parse_station_time,
+    parsed_in_year,
     planting_year_of,
     round_trips,
     season_of,
@@ -114,3 +115,14 @@ def test_number_formats(spark):
 def test_station_file_key_and_escape(spark):
     assert one(spark, station_file_key(F.col("v")), "Kircha 201") == "Kircha_201.csv"
     assert one(spark, html_escape(F.col("v")), "A<B & \"C\"") == "A&lt;B &amp; &quot;C&quot;"
+
+
+@pytest.mark.parametrize(
+    "text, expected",
+    [("31/12/2025", True), ("1/1/2025", True), ("01/01/2024", False), ("31/02/2025", False),
+     ("2025-05-01", False), (None, False), ("1/1/12025", False), ("5/5/2025 ", False)],
+)
+def test_parsed_in_year(spark, text, expected):
+    day = day_month_year(F.col("t"))
+    row = spark.createDataFrame([(text,)], "t string").select(parsed_in_year(F.col("t"), day, 2025).alias("v")).first()
+    assert bool(row.v) is expected
