@@ -17,6 +17,7 @@ operator compacts the table.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,7 +85,8 @@ class StatusRefresh:
         path = self.path(name)
         if not os.path.exists(path) and not self._exists(path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(path).drop("batch_id")
+        # The schema names the partition columns' types, so station ids stay text.
+        return self.spark.read.schema(f"{schema}, batch_id bigint").parquet(path).drop("batch_id")
 
     def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -116,7 +118,11 @@ class StatusRefresh:
         log = self.log_rows.join(listing.select("file_id", "farm_id"), "file_id")
         farms = self.farms.join(touched, "farm_id", "left_semi")
         stations = farms.where(F.col("station_id").isNotNull()).select("station_id").distinct()
-        series = weather_series(readings.join(stations, "station_id", "left_semi"))
+        # Every rain range starts in the year and ends at as_of, so older readings are never
+        # needed; the bound is pushed into the scan and skips files of earlier seasons.
+        year_start = F.lit(dt.datetime(s.year, 1, 1)).cast("timestamp_ntz")
+        in_span = (F.col("ts") >= year_start) & (F.col("ts") < F.lit(s.as_of).cast("timestamp_ntz"))
+        series = weather_series(readings.where(in_span).join(stations, "station_id", "left_semi"))
         rows = treatments.treatment_rows(log, listing, s)
         last = treatments.last_application(rows, s)
         governing = status.governing_treatment(last, self.rain_lookup, self.intervals, s)
