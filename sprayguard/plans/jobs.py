@@ -133,12 +133,12 @@ def weather_demand(spark: SparkSession, base_dir: str, settings: Settings | None
 def station_window(spark: SparkSession, base_dir: str, settings: Settings | None = None) -> DataFrame:
     """Readings each station must supply, from its earliest governing date to as_of."""
     plan = _plan(spark, base_dir, settings)
-    return status.station_window(plan.series, plan.demand, plan.settings)
+    return status.station_window(plan.season_series, plan.demand, plan.settings)
 
 def rain_since(spark: SparkSession, base_dir: str, settings: Settings | None = None) -> DataFrame:
     """Rain at each station since each governing start date."""
     plan = _plan(spark, base_dir, settings)
-    return status.rain_since(plan.series, plan.demand, plan.settings)
+    return status.rain_since(plan.season_series, plan.demand, plan.settings)
 
 def protection_status(spark: SparkSession, base_dir: str, settings: Settings | None = None) -> DataFrame:
     """The status table: catalogs validated, rejects quarantined, status written."""
@@ -161,7 +161,7 @@ def application_exposure(spark: SparkSession, base_dir: str, settings: Settings
     """Rain each application received until the next one, or until as_of."""
     plan = _plan(spark, base_dir, settings)
     return status.application_exposure(
-        plan.treatments, plan.rain_lookup, plan.tables.farm_stations(), plan.series, plan.settings
+        plan.treatments, plan.rain_lookup, plan.tables.farm_stations(), plan.season_series, plan.settings
     )
 
 # Overview
@@ -270,7 +270,7 @@ def status_timeline(spark: SparkSession, base_dir: str, settings: Settings | Non
     s = plan.settings
     seasons = seasons_between(s.timeline_first_day, s.timeline_last_day)
     intervals = {season: plan.intervals_for(season) for season in seasons}
-    return replay(spark, plan.treatments, plan.rain_lookup, intervals, plan.tables.farm_stations(), plan.series, s)
+    return replay(spark, plan.treatments, plan.rain_lookup, intervals, plan.tables.farm_stations(), plan.season_series, s)
 
 
 # Streams

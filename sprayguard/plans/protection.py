@@ -6,9 +6,11 @@ of them shares one logical plan and Spark can reuse the exchanges between them.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sprayguard.operators import catalogs, overview, status, treatments, weather
 from sprayguard.sources.io import materialize
@@ -70,6 +72,17 @@ class ProtectionPlan:
     def series(self) -> DataFrame:
         return weather.weather_series(self.tables.rain_readings())
 
+    @cached_property
+    def season_series(self) -> DataFrame:
+        """The cleaned series from the start of the status year on.
+
+        Every rain range of the status, the replay and the exposure starts at a treatment
+        date in that year, so earlier readings are never needed. The bound is on the
+        grouping key, so Catalyst pushes it into the scan and older files are skipped.
+        """
+        start = F.lit(dt.datetime(self.settings.year, 1, 1)).cast("timestamp_ntz")
+        return weather.weather_series(self.tables.rain_readings().where(F.col("ts") >= start))
+
     @cached_property
     def demand(self) -> DataFrame:
         return status.weather_demand(self.governing, self.tables.farm_stations())
@@ -77,7 +90,7 @@ class ProtectionPlan:
     @cached_property
     def status(self) -> DataFrame:
         return materialize(
-            status.protection_status(self.governing, self.tables.farm_stations(), self.series, self.settings), "protection_status"
+            status.protection_status(self.governing, self.tables.farm_stations(), self.season_series, self.settings), "protection_status"
         )
 
     @cached_property
