@@ -156,14 +156,18 @@ def protection_status(governing: DataFrame, farms: DataFrame, series: DataFrame,
     )
 
 
-def farm_weather_coverage(status: DataFrame, farms: DataFrame, series: DataFrame) -> DataFrame:
-    """Farms whose report lacks rain, and why: no station, no readings, or none in the span."""
+def farm_weather_coverage(status: DataFrame, farms: DataFrame, readings: DataFrame) -> DataFrame:
+    """Farms whose report lacks rain, and why: no station, no readings, or none in the span.
+
+    ``readings`` is the raw feed or the cleaned series: only which stations have any
+    reading matters, so the raw feed saves cleaning every reading first.
+    """
     no_rain = (
         status.groupBy("farm_id")
         .agg(F.count("rain_since").alias("n_rain"), F.min("treated_on").alias("first_day"))
         .where(F.col("n_rain") == 0)
     )
-    fed = series.select("station_id").distinct().select("station_id", F.lit(True).alias("fed"))
+    fed = readings.select("station_id").distinct().select("station_id", F.lit(True).alias("fed"))
     joined = no_rain.join(farms.select("farm_id", "station_id"), "farm_id", "left").join(fed, "station_id", "left")
     cause = (
         F.when(F.col("station_id").isNull(), F.lit("no_station"))

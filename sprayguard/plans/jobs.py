@@ -150,7 +150,7 @@ def protection_status(spark: SparkSession, base_dir: str, settings: Settings | N
 def farm_weather_coverage(spark: SparkSession, base_dir: str, settings: Settings | None = None) -> DataFrame:
     """Farms whose reports lack rain, and why."""
     plan = _plan(spark, base_dir, settings)
-    return status.farm_weather_coverage(plan.status, plan.tables.farm_stations(), plan.series)
+    return status.farm_weather_coverage(plan.status, plan.tables.farm_stations(), plan.tables.rain_readings())
 
 def interval_compliance(spark: SparkSession, base_dir: str, settings: Settings | None = None) -> DataFrame:
     """How often each cell exceeded the allowed interval between applications."""
