@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,3 +56,46 @@ def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     needs a single pass, where an RDD checkpoint would compute the rows twice.
     """
     return write_table(df, name)
+
+
+class BatchLog:
+    """A table that grows by numbered batches, each counted once however often it is written.
+
+    Every attempt writes to a folder of its own. A batch counts from the moment its record names
+    one finished attempt; readers see only what records name. A crash at any point leaves at
+    most a folder that nobody reads, and a replayed batch changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.root = spark, root
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _record(self, batch_id: int) -> str:
+        return f"{self.root}/batches/{batch_id:012d}"
+
+    def has(self, batch_id: int) -> bool:
+        return self._fs.exists(self._path(self._record(batch_id)))
+
+    def attempt(self) -> str:
+        """A new folder for an attempt at a batch."""
+        return f"{self.root}/attempts/{uuid.uuid4().hex}"
+
+    def commit(self, batch_id: int, attempt: str) -> bool:
+        """Make ``attempt`` the batch's content; False if the batch already has one."""
+        if self.has(batch_id):
+            return False
+        draft = self._path(f"{attempt}.record")
+        out = self._fs.create(draft, True)
+        out.write(attempt.rsplit("/", 1)[1].encode())
+        out.close()
+        self._fs.mkdirs(self._path(f"{self.root}/batches"))
+        return self._fs.rename(draft, self._path(self._record(batch_id)))
+
+    def attempts(self) -> list[str]:
+        """The folders of all committed batches, oldest first."""
+        folder = self._path(f"{self.root}/batches")
+        if not self._fs.exists(folder) or not self._fs.listStatus(folder):
+            return []
+        records = self.spark.read.text(f"{self.root}/batches").select("value", "_metadata.file_name").collect()
+        return [f"{self.root}/attempts/{r.value}" for r in sorted(records, key=lambda r: r.file_name)]
