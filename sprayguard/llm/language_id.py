@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -23,7 +23,7 @@ DIMENSIONS = 16
 SIZES = (2, 3, 4)
 # Characters of a text that are hashed at once.
 CHUNK = 1 << 20
-# Labelled rows per language that the model is fitted on.
+# Labelled rows per language that the model is fitted on, as an expected number.
 SAMPLE_PER_LANGUAGE = 1000
 # Share of the sample that is kept for calibration.
 CALIBRATION = 0.2
@@ -144,21 +144,16 @@ def fit_language_model(
     lang_col: str = "lang",
     per_language: int = SAMPLE_PER_LANGUAGE,
 ) -> Model:
-    """A model of at most ``per_language`` rows of each language, picked by a hash of their ids.
+    """A model of about ``per_language`` rows of each language, or all it has, picked by a hash of their ids.
 
     Rows without a language or a letter teach nothing. What reaches the driver is at most one
     count per hash bucket and row, however long the texts are.
     """
-    known = labelled.where(F.col(lang_col).isNotNull())
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    picked = (
-        known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
-        .withColumn("place", place)
-        .where(F.col("place") <= per_language)
-        .select("id")
-        .distinct()
-    )
-    rows = known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    rows = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    rows = rows.where(F.col("lang").isNotNull())
+    # One row per language, so the table fits any task.
+    sizes = F.broadcast(rows.groupBy("lang").agg(F.count("*").alias("n")))
+    found = rows.join(sizes, "lang").where(F.pmod(F.xxhash64("id"), F.col("n")) < per_language).select("lang", "text")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,8 +166,6 @@ def fit_language_model(
                     columns = [seen.astype("<i4").tobytes(), total[seen].astype("<f4").tobytes()]
                     yield pa.record_batch([pa.array([lang.as_py()]), *([c] for c in columns)], ["lang", "buckets", "counts"])
 
-    # The ids are few by the parameter above, so they go to every task.
-    found = rows.join(F.broadcast(picked), "id", "left_semi").select("lang", "text")
     sample = found.mapInArrow(counted, "lang string, buckets binary, counts binary").collect()
     sample = sorted((r["lang"], bytes(r["buckets"]), bytes(r["counts"])) for r in sample)
     if not sample:

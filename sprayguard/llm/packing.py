@@ -22,7 +22,7 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 OPEN_SEQUENCES = 65_536
 # Pieces that one task places. More tasks leave more sequences half empty at their end.
-PIECES_PER_TASK = 50_000
+PIECES_PER_TASK = 20_000
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
