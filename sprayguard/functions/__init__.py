@@ -3,6 +3,7 @@
 from sprayguard.functions.dates import (
     day_month_year,
     days_between,
+    naive_timestamp,
     parse_station_time,
     parsed_in_year,
     round_trips,
@@ -29,6 +30,7 @@ __all__ = [
     "field_of",
     "html_escape",
     "override_reason",
+    "naive_timestamp",
     "parse_station_time",
     "parsed_in_year",
     "planting_year_of",

@@ -11,6 +11,8 @@ from sprayguard.settings import SPRING_SEASON, SUMMER_SEASON
 
 # Day/month/year with one- or two-digit day and month, '/' separators and a 4-digit year.
 DAY_MONTH_YEAR_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+# Second, hour and minute.
+STATION_TIME = r"^(\d{2}):(\d{2}):(\d{2})$"
 
 
 def day_month_year(text: Column) -> Column:
@@ -37,6 +39,11 @@ def round_trips(text: Column, fmt: str) -> Column:
     return F.coalesce(F.date_format(parsed, fmt) == text, F.lit(False))
 
 
+def naive_timestamp(instant: dt.datetime) -> Column:
+    """A local wall time as a literal without a zone, whatever zones Python and the session use."""
+    return F.lit(instant.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def days_between(as_of: dt.datetime | dt.date, day: Column) -> Column:
     """Whole days from ``day`` to the date of ``as_of``; negative for later days."""
     as_of_day = as_of.date() if isinstance(as_of, dt.datetime) else as_of
@@ -48,14 +55,15 @@ def season_of(instant: Column) -> Column:
     return F.when(F.month(instant) <= 6, F.lit(SPRING_SEASON)).otherwise(F.lit(SUMMER_SEASON))
 
 
-def parse_station_time(day_text: Column, time_text: Column, time_format: str = "ss:HH:mm") -> Column:
+def parse_station_time(day_text: Column, time_text: Column) -> Column:
     """Join a station export's date and time text into a local timestamp.
 
     Station exports write the time as second:hour:minute, so '00:13:05' is 13:05:00.
     Unreadable text gives NULL.
     """
-    joined = F.concat_ws(" ", day_text, time_text)
-    return F.try_to_timestamp(joined, F.lit(f"yyyy-MM-dd {time_format}")).cast("timestamp_ntz")
+    ordered = F.regexp_replace(time_text, STATION_TIME, "$2:$3:$1")
+    readable = day_text.rlike(r"^\d{4}-\d{2}-\d{2}$") & time_text.rlike(STATION_TIME)
+    return F.when(readable, F.concat(day_text, F.lit(" "), ordered).try_cast("timestamp_ntz"))
 
 
 def wall_clock_text(as_of: dt.datetime) -> str:

@@ -10,6 +10,7 @@ however dense its readings or however many farms and ranges use it.
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,19 +18,20 @@ from pyspark.sql import functions as F
 from sprayguard.operators.weather import RAIN_DECIMAL, rain_decimal
 
 
-def time_of_day_seconds(instant: dt.datetime) -> int:
-    return instant.hour * 3600 + instant.minute * 60 + instant.second
+def time_of_day_seconds(instant: dt.datetime) -> decimal.Decimal:
+    """Seconds since midnight, to the microsecond."""
+    return instant.hour * 3600 + instant.minute * 60 + instant.second + decimal.Decimal(instant.microsecond) / 1_000_000
 
 
-def bucket_part(ts, cut_seconds: int):
+def bucket_part(ts, cut_seconds: int | decimal.Decimal):
     """0 before the daily cut, 1 from it on; always 0 when the cut is at midnight."""
     if cut_seconds == 0:
         return F.lit(0)
-    tod = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    tod = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.date_part(F.lit("SECOND"), ts)
     return F.when(tod >= F.lit(cut_seconds), F.lit(1)).otherwise(F.lit(0))
 
 
-def instant_bound(instant: dt.datetime, cut_seconds: int) -> tuple[dt.date, int]:
+def instant_bound(instant: dt.datetime, cut_seconds: int | decimal.Decimal) -> tuple[dt.date, int]:
     """The (day, part) bucket that starts at ``instant``, which must be a midnight or the cut."""
     tod = time_of_day_seconds(instant)
     if tod == 0:
@@ -39,7 +41,7 @@ def instant_bound(instant: dt.datetime, cut_seconds: int) -> tuple[dt.date, int]
     return instant.date(), 1
 
 
-def range_totals(series: DataFrame, ranges: DataFrame, cut_seconds: int) -> DataFrame:
+def range_totals(series: DataFrame, ranges: DataFrame, cut_seconds: int | decimal.Decimal) -> DataFrame:
     """Rain of each range [lo, hi) of a station.
 
     ``ranges`` has ``station_id, lo_day, lo_part, hi_day, hi_part`` and any other columns,

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sprayguard.functions import days_between
+from sprayguard.functions import days_between, naive_timestamp
 from sprayguard.operators.catalogs import bounded_broadcast
 from sprayguard.operators.rain import instant_bound, range_totals, time_of_day_seconds, until_as_of
 from sprayguard.operators.treatments import tracked, usable
@@ -99,7 +99,7 @@ def station_window(series: DataFrame, demand: DataFrame, settings: Settings) ->
     firsts = demand.select("station_id", "first_day").distinct()
     return (
         series.join(firsts, "station_id")
-        .where((F.col("ts") >= F.col("first_day").cast("timestamp_ntz")) & (F.col("ts") < F.lit(settings.as_of).cast("timestamp_ntz")))
+        .where((F.col("ts") >= F.col("first_day").cast("timestamp_ntz")) & (F.col("ts") < naive_timestamp(settings.as_of)))
         .select("station_id", "ts", "rain_mm")
     )
 

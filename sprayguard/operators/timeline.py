@@ -42,8 +42,8 @@ def status_timeline(
     settings: Settings,
 ) -> DataFrame:
     """One row per replayed day and cell with a treatment by then: product, date, levels."""
-    first_day, last_day, hour = settings.timeline_first_day, settings.timeline_last_day, settings.timeline_hour
-    cut = hour * 3600
+    first_day, last_day = settings.timeline_days
+    cut = settings.timeline_hour * 3600
     # Written once: both the threshold pick and the validity ranges read it, and the log
     # is parsed a single time.
     applied = materialize(
@@ -65,7 +65,8 @@ def status_timeline(
     days = valid.where(span_start <= span_end).select(
         *CELL, "treated_on", F.explode(F.sequence(span_start, span_end)).alias("day")
     )
-    cells = days.withColumn("season", season_of(F.col("day"))).join(best, [*CELL, "treated_on", "season"])
+    season = F.lit(settings.season) if settings.season else season_of(F.col("day"))
+    cells = days.withColumn("season", season).join(best, [*CELL, "treated_on", "season"])
     cells = materialize(cells.join(farms.select("farm_id", "station_id"), "farm_id", "left"), "timeline_cells")
     hi_part = F.lit(1 if cut else 0)
     ranges = cells.where(F.col("station_id").isNotNull()).select(

@@ -190,7 +190,7 @@ def date_text_check(spray_log: DataFrame, fmt: str = "dd/MM/yyyy") -> DataFrame:
 
 def empty_year_notice(farms: DataFrame, treatments: DataFrame, year: int) -> DataFrame:
     """Farms with no usable treatment row in ``year`` get a notice instead of a report."""
-    active = treatments.select("farm_id")
+    active = treatments.select("farm_id").distinct()  # before the join: one farm may have a tenth of all rows
     return farms.join(active, "farm_id", "left_anti").select(
         "farm_id",
         "farm_name",

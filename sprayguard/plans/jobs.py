@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sprayguard.operators import catalogs, overview, stations, status, treatments, weather
-from sprayguard.sources.io import write_table
+from sprayguard.sources.io import stream_source, write_table
 from sprayguard.plans.protection import ProtectionPlan
 from sprayguard.settings import Settings
 from sprayguard.sources.exports import current_exports as choose_current_exports
@@ -268,7 +268,7 @@ def status_timeline(spark: SparkSession, base_dir: str, settings: Settings | Non
 
     plan = _plan(spark, base_dir, settings)
     s = plan.settings
-    seasons = seasons_between(s.timeline_first_day, s.timeline_last_day)
+    seasons = [s.season] if s.season else seasons_between(*s.timeline_days)
     intervals = {season: plan.intervals_for(season) for season in seasons}
     return replay(spark, plan.treatments, plan.rain_lookup, intervals, plan.tables.farm_stations(), plan.season_series, s)
 
@@ -285,7 +285,7 @@ def landed_export_ingest(spark: SparkSession, base_dir: str, settings: Settings
 
     work = new_work_dir(spark, "landed_export_ingest")
     raw = os.path.join(work, "raw_exports")
-    files = landed_files(spark, base_dir, "export_files.parquet")
+    files = landed_files(spark, *stream_source(spark, os.path.join(base_dir, "export_files.parquet")))
     log_rows = OrchardTables(spark, base_dir).spray_log().drop("farm_id")
     ingest_landed_exports(files, log_rows, raw, os.path.join(work, "checkpoint")).awaitTermination()
     return spark.read.parquet(raw).select(*RAW_COLUMNS)
@@ -300,7 +300,7 @@ def rain_stream_daily(spark: SparkSession, base_dir: str, settings: Settings | N
 
     work = new_work_dir(spark, "rain_stream_daily")
     out = os.path.join(work, "daily_rain")
-    readings = reading_stream(spark, base_dir, "rain_readings.parquet")
+    readings = reading_stream(spark, *stream_source(spark, os.path.join(base_dir, "rain_readings.parquet")))
     start_daily_rain(readings, out, os.path.join(work, "checkpoint")).awaitTermination()
     return current_daily_rain(spark, out)
 
@@ -323,10 +323,8 @@ def status_incremental_refresh(spark: SparkSession, base_dir: str, settings: Set
     return refresh_status(
         spark,
         new_work_dir(spark, "status_incremental_refresh"),
-        base_dir,
-        "export_files.parquet",
-        base_dir,
-        "rain_readings.parquet",
+        *stream_source(spark, t.path("export_files")),
+        *stream_source(spark, t.path("rain_readings")),
         t.spray_log().drop("farm_id"),
         t.farm_stations(),
         t.rainfastness(),

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sprayguard.functions import naive_timestamp
 from sprayguard.operators import catalogs, overview, status, treatments, weather
 from sprayguard.sources.io import materialize
 from sprayguard.settings import Settings
@@ -80,7 +81,7 @@ class ProtectionPlan:
         date in that year, so earlier readings are never needed. The bound is on the
         grouping key, so Catalyst pushes it into the scan and older files are skipped.
         """
-        start = F.lit(dt.datetime(self.settings.year, 1, 1)).cast("timestamp_ntz")
+        start = naive_timestamp(dt.datetime(self.settings.year, 1, 1))
         return weather.weather_series(self.tables.rain_readings().where(F.col("ts") >= start))
 
     @cached_property

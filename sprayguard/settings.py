@@ -52,12 +52,17 @@ class Settings:
     date_format: str = "dd/MM/yyyy"
     late_hours: int = 24
     min_gap_hours: int = 6
-    timeline_first_day: dt.date = dt.date(2025, 6, 1)
-    timeline_last_day: dt.date = dt.date(2025, 7, 15)
+    timeline_first_day: dt.date | None = None
+    timeline_last_day: dt.date | None = None
     timeline_hour: int = 12
     report_subject: str = "Behandlungsübersicht"
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
+    @property
+    def timeline_days(self) -> tuple[dt.date, dt.date]:
+        """First and last replayed day: the year up to ``as_of`` unless set otherwise."""
+        return self.timeline_first_day or dt.date(self.year, 1, 1), self.timeline_last_day or self.as_of.date()
+
     @property
     def current_season(self) -> str:
         """Season of the interval catalog that applies at ``as_of``."""

@@ -6,30 +6,16 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sprayguard.session import new_work_dir
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet folder was written to the end (it holds Spark's ``_SUCCESS`` marker)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
-
-
-def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` to ``path`` unless a complete write is already there.
-
-    Used for micro-batch outputs: a replayed batch reads the same offsets and would write
-    the same rows, so a folder already written to the end is kept as it is. Nothing is
-    deleted; an unfinished earlier attempt leaves only Spark's hidden temporary files.
-    """
-    if is_complete(df.sparkSession, path):
-        return
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def stream_source(spark: SparkSession, path: str) -> tuple[str, str]:
+    """Folder and file-name pattern that stream the table at ``path``, be it a folder or a single file."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop_path)
+    return (path, "*.parquet") if status.isDirectory() else (os.path.dirname(path), os.path.basename(path))
 
 
 def write_table(df: DataFrame, name: str, path: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
@@ -99,3 +85,15 @@ class BatchLog:
             return []
         records = self.spark.read.text(f"{self.root}/batches").select("value", "_metadata.file_name").collect()
         return [f"{self.root}/attempts/{r.value}" for r in sorted(records, key=lambda r: r.file_name)]
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Write ``df`` as a batch, with its number as ``batch_id``, unless the batch is committed."""
+        if not self.has(batch_id):
+            attempt = self.attempt()
+            df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(attempt)
+            self.commit(batch_id, attempt)
+
+    def read(self) -> DataFrame | None:
+        """The rows of all committed batches; None before the first."""
+        attempts = self.attempts()
+        return self.spark.read.parquet(*attempts) if attempts else None

@@ -15,6 +15,9 @@ here collects rows to the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +78,8 @@ def read_interval_rules_tsv(spark: SparkSession, path: str, encoding: str = CATA
     """The wide interval catalog from its tab-separated file: keys, then days per mildew class."""
     raw = _read_text_csv(spark, path, "\t", encoding)
     keys = [_column(raw, header).alias(name) for header, name in INTERVAL_KEY_HEADERS]
+    if unknown := set(raw.columns) - {header for header, _ in INTERVAL_KEY_HEADERS} - set(MILDEW_CLASSES):
+        raise ValueError(f"catalog file has unknown mildew classes {sorted(unknown)}")
     classes = [_column(raw, c).alias(f"_{c}") for c in MILDEW_CLASSES]
     return raw.select(*keys, *classes).select(
         *[name for _, name in INTERVAL_KEY_HEADERS], *[_number(f"_{c}").alias(c) for c in MILDEW_CLASSES]
@@ -85,17 +90,24 @@ def read_station_exports_csv(spark: SparkSession, folder: str, encoding: str = "
     """Every semicolon CSV station export under ``folder``, all columns as text.
 
     ``file_name`` is the name of the file a row came from (the station's file key), so
-    rows can be tied to their station by name.
+    rows can be tied to their station by name. Spark reads CSV columns by position, so files are
+    read by header and put together by column name; the driver sees one line per file.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("sep", ";")
-        .option("encoding", encoding)
-        .option("inferSchema", False)
-        .option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", True)
-        .csv(folder)
-    )
+    lines = spark.read.option("pathGlobFilter", "*.csv").option("recursiveFileLookup", True).text(folder)
+    heads = lines.where(F.col("value").contains(STATION_EXPORT_KEYS[0])).select("value", "_metadata.file_path").distinct()
+    layouts: dict[str, list[str]] = {}
+    for head, path in heads.collect():
+        layouts.setdefault(head, []).append(unquote(path))
+    if not layouts:
+        raise ValueError(f"no station export under {folder}")
+    parts = [_station_exports(spark, sorted(paths), encoding) for _, paths in sorted(layouts.items())]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def _station_exports(spark: SparkSession, paths: list[str], encoding: str) -> DataFrame:
+    """Exports that share one header."""
+    reader = spark.read.option("header", True).option("sep", ";").option("encoding", encoding)
+    raw = reader.option("inferSchema", False).option("enforceSchema", False).csv(paths)
     measures = [c for c in raw.columns if c.startswith("wet_") and c not in STATION_EXPORT_KEYS]
     keys = [c for c in STATION_EXPORT_KEYS if c in raw.columns]
     return raw.select(F.col("_metadata.file_name").alias("file_name"), *keys, *measures)

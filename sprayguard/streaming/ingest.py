@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprayguard.sources.exports import COMPLETE_SUFFIX
-from sprayguard.sources.io import write_once
 
 LISTING_SCHEMA = "file_id bigint, farm_id bigint, path string, size_bytes bigint, ctime timestamp_ntz"
 RAW_COLUMNS = (
@@ -27,19 +24,6 @@ def landed_files(spark: SparkSession, listing_dir: str, listing_glob: str = "*.p
     return reader.parquet(listing_dir).where(F.col("path").endswith(COMPLETE_SUFFIX))
 
 
-def write_batch(df: DataFrame, table_path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch to its own ``batch_id=`` folder, once; a replay keeps it."""
-    write_once(df, os.path.join(table_path, f"batch_id={batch_id}"), partition_by)
-
-
-def read_batches(spark: SparkSession, table_path: str, schema: str | None = None) -> DataFrame:
-    """All batches written so far, with their ``batch_id``."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path)
-
-
 def ingest_landed_exports(
     files: DataFrame, log_rows: DataFrame, raw_path: str, checkpoint: str, available_now: bool = True
 ):

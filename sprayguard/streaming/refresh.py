@@ -1,18 +1,15 @@
 """Keep the status table current as exports land and readings arrive.
 
 One streaming query reads two sources, the landing listing and the reading feed. Each
-micro-batch lands its rows in raw tables, finds the farms it touches (a new complete
-export of the farm, or new readings of the farm's station), recomputes the status of those
-farms only, from everything landed so far, and replaces their rows in the status table.
-
-The status table is split into farm buckets and kept as versions: a batch writes new
-contents only for the buckets of the farms it touched, under its own ``batch_id=``
-folder, and records which buckets it replaced. The current table takes, per bucket, the
-version of the latest batch that replaced it; nothing is rewritten in place, so the table
-is never read and written in the same step. Every batch output is written once; a
-replayed batch (same offsets, same rows) keeps what is there, so with the stream's
-checkpoint a restart resumes and ends at the same table. Old versions stay until an
-operator compacts the table.
+micro-batch lands its rows. Farms with a new export get their governing treatments from the
+log anew; these farms and those whose station has new readings get a new status. A batch of
+readings alone never reads the log.
+
+Governing treatments and status are kept as versions per farm: a batch appends rows of the
+farms it touched and then lists these farms. The current table takes each farm's rows from the
+last batch that lists it, so other farms are never rewritten. Every table is a ``BatchLog``,
+so a replayed batch adds nothing and a restart ends at the same table. Old versions stay until
+an operator compacts the tables.
 """
 
 from __future__ import annotations
@@ -23,27 +20,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sprayguard.functions import naive_timestamp
 from sprayguard.operators import catalogs, status, treatments
 from sprayguard.operators.weather import weather_series
 from sprayguard.settings import Settings
-from sprayguard.sources.io import write_once
-from sprayguard.streaming.ingest import landed_files, write_batch
+from sprayguard.sources.io import BatchLog
+from sprayguard.streaming.ingest import landed_files
 from sprayguard.streaming.rain_daily import reading_stream
 
-STATUS_TABLE_SCHEMA = (
-    "farm_id bigint, field string, variety string, reason string, product string, treated_on date, "
-    "days_since int, days_min double, days_max double, rain_since decimal(18,3), rain_min double, "
-    "rain_max double, batch_id bigint, farm_bucket int"
-)
 EVENT_COLUMNS = (
     "kind", "file_id", "farm_id", "path", "size_bytes", "ctime", "station_id", "ts", "rain_mm", "received_at",
 )
 
 
-def farm_bucket(farm_id, buckets: int):
-    return F.pmod(F.xxhash64(farm_id), F.lit(buckets)).cast("int")
-
-
 class StatusRefresh:
     """The incremental status job over a work folder.
 
@@ -61,102 +50,83 @@ class StatusRefresh:
         variety_classes: DataFrame,
         interval_rules: DataFrame,
         settings: Settings,
-        buckets: int = 16,
     ):
         self.spark = spark
         self.work = work_dir
         self.log_rows = log_rows
         self.farms = farms.select("farm_id", "station_id")
         self.settings = settings
-        self.buckets = buckets
         catalogs.require_unique_keys(catalogs.catalog_key_check(rainfastness, variety_classes, interval_rules, settings))
         self.rain_lookup = catalogs.rainfastness_lookup(rainfastness, settings.factor)
         self.intervals = catalogs.interval_lookup(interval_rules, variety_classes, settings.current_season, settings)
 
-    def path(self, name: str) -> str:
-        return os.path.join(self.work, name)
+    def log(self, name: str) -> BatchLog:
+        return BatchLog(self.spark, os.path.join(self.work, name))
 
     def events(self, listing: DataFrame, readings: DataFrame) -> DataFrame:
         files = listing.select(F.lit("export").alias("kind"), "file_id", "farm_id", "path", "size_bytes", "ctime")
         reads = readings.select(F.lit("reading").alias("kind"), "station_id", "ts", "rain_mm", "received_at")
         return files.unionByName(reads, allowMissingColumns=True).select(*EVENT_COLUMNS)
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        path = self.path(name)
-        if not os.path.exists(path) and not self._exists(path):
-            return self.spark.createDataFrame([], schema)
-        # The schema names the partition columns' types, so station ids stay text.
-        return self.spark.read.schema(f"{schema}, batch_id bigint").parquet(path).drop("batch_id")
+    def _by_farm(self, name: str) -> DataFrame | None:
+        """Each farm's rows of a versioned table, from the last batch that lists the farm."""
+        farms, rows = self.log(f"{name}_farms").read(), self.log(name).read()
+        if farms is None or rows is None:
+            return None
+        latest = farms.groupBy("farm_id").agg(F.max("batch_id").alias("batch_id"))
+        return rows.join(latest, ["farm_id", "batch_id"], "left_semi").drop("batch_id")
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+    def _write_by_farm(self, name: str, rows: DataFrame, farms: DataFrame, batch_id: int) -> None:
+        self.log(name).write(rows, batch_id)
+        self.log(f"{name}_farms").write(farms, batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         files = batch.where(F.col("kind") == "export").select("file_id", "farm_id", "path", "size_bytes", "ctime")
         readings = batch.where(F.col("kind") == "reading").select("station_id", "ts", "rain_mm", "received_at")
-        write_batch(files, self.path("listing"), batch_id)
-        write_batch(readings, self.path("readings"), batch_id)
-        touched = (
-            files.select("farm_id")
-            .unionByName(self.farms.join(readings.select("station_id").distinct(), "station_id").select("farm_id"))
-            .distinct()
-        )
-        touched_path = self.path(f"staging/touched/batch_id={batch_id}")
-        write_once(touched, touched_path)
+        self.log("listing").write(files, batch_id)
+        self.log("readings").write(readings, batch_id)
+        exported = files.select("farm_id").distinct()
+        if not exported.isEmpty() or batch_id == 0:
+            self._write_by_farm("governing", self._governing(exported), exported, batch_id)
+        at_stations = self.farms.join(readings.select("station_id").distinct(), "station_id").select("farm_id")
+        touched = exported.union(at_stations).distinct().persist()
+        self._write_by_farm("status", self._status(touched), touched, batch_id)
+        touched.unpersist()
         batch.unpersist()
-        self._refresh(self.spark.read.parquet(touched_path), batch_id)
 
-    def _refresh(self, touched: DataFrame, batch_id: int) -> None:
-        s = self.settings
-        listing = self._read("listing", "file_id bigint, farm_id bigint, path string, size_bytes bigint, ctime timestamp_ntz")
-        readings = self._read("readings", "station_id string, ts timestamp_ntz, rain_mm double, received_at timestamp_ntz")
-        listing = listing.join(touched, "farm_id", "left_semi")
+    def _governing(self, exported: DataFrame) -> DataFrame:
+        """Governing treatments of the given farms, from the newest of all their exports so far."""
+        listing = self.log("listing").read().drop("batch_id").join(exported, "farm_id", "left_semi")
         log = self.log_rows.join(listing.select("file_id", "farm_id"), "file_id")
+        last = treatments.last_application(treatments.treatment_rows(log, listing, self.settings), self.settings)
+        return status.governing_treatment(last, self.rain_lookup, self.intervals, self.settings)
+
+    def _status(self, touched: DataFrame) -> DataFrame:
+        """The status of the given farms, from their governing treatments and all readings so far."""
         farms = self.farms.join(touched, "farm_id", "left_semi")
         stations = farms.where(F.col("station_id").isNotNull()).select("station_id").distinct()
         # Every rain range starts in the year and ends at as_of, so older readings are never
         # needed; the bound is pushed into the scan and skips files of earlier seasons.
-        year_start = F.lit(dt.datetime(s.year, 1, 1)).cast("timestamp_ntz")
-        in_span = (F.col("ts") >= year_start) & (F.col("ts") < F.lit(s.as_of).cast("timestamp_ntz"))
-        series = weather_series(readings.where(in_span).join(stations, "station_id", "left_semi"))
-        rows = treatments.treatment_rows(log, listing, s)
-        last = treatments.last_application(rows, s)
-        governing = status.governing_treatment(last, self.rain_lookup, self.intervals, s)
-        fresh = status.protection_status(governing, farms, series, s).withColumn("farm_bucket", farm_bucket(F.col("farm_id"), self.buckets))
-        buckets = touched.select(farm_bucket(F.col("farm_id"), self.buckets).alias("farm_bucket")).distinct()
-        current = self._current_status()
-        if current is not None:
-            kept = current.join(buckets, "farm_bucket", "left_semi").join(touched, "farm_id", "left_anti")
-            merged = kept.unionByName(fresh)
-        else:
-            merged = fresh
-        write_once(merged, self.path(f"status/batch_id={batch_id}"), ["farm_bucket"])
-        write_once(buckets, self.path(f"status_versions/batch_id={batch_id}"))
-
-    def _current_status(self) -> DataFrame | None:
-        """Per bucket, the rows of the latest batch that replaced it; None before the first batch."""
-        versions_path = self.path("status_versions")
-        if not self._exists(versions_path):
-            return None
-        latest = self.spark.read.parquet(versions_path).groupBy("farm_bucket").agg(F.max("batch_id").alias("batch_id"))
-        rows = self.spark.read.schema(STATUS_TABLE_SCHEMA).parquet(self.path("status"))
-        return rows.join(latest, ["farm_bucket", "batch_id"], "left_semi").drop("batch_id")
+        year_start = naive_timestamp(dt.datetime(self.settings.year, 1, 1))
+        in_span = (F.col("ts") >= year_start) & (F.col("ts") < naive_timestamp(self.settings.as_of))
+        readings = self.log("readings").read().drop("batch_id").where(in_span)
+        series = weather_series(readings.join(stations, "station_id", "left_semi"))
+        governing = self._by_farm("governing").join(touched, "farm_id", "left_semi")
+        return status.protection_status(governing, farms, series, self.settings)
 
     def start(self, listing: DataFrame, readings: DataFrame, available_now: bool = True):
         writer = self.events(listing, readings).writeStream.foreachBatch(self.process).option(
-            "checkpointLocation", self.path("checkpoint")
+            "checkpointLocation", os.path.join(self.work, "checkpoint")
         )
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
 
     def status_table(self) -> DataFrame:
-        current = self._current_status()
+        """The current status; an error before the first batch."""
+        current = self._by_farm("status")
         if current is None:
-            return self.spark.createDataFrame([], STATUS_TABLE_SCHEMA).select(*status.STATUS_COLUMNS)
+            raise ValueError("no batch has been processed yet")
         return current.select(*status.STATUS_COLUMNS)
 
 
@@ -173,10 +143,9 @@ def refresh_status(
     variety_classes: DataFrame,
     interval_rules: DataFrame,
     settings: Settings,
-    buckets: int = 16,
 ) -> DataFrame:
     """Run the refresh over everything available now and return the status table."""
-    job = StatusRefresh(spark, work_dir, log_rows, farms, rainfastness, variety_classes, interval_rules, settings, buckets)
+    job = StatusRefresh(spark, work_dir, log_rows, farms, rainfastness, variety_classes, interval_rules, settings)
     listing = landed_files(spark, listing_dir, listing_glob)
     readings = reading_stream(spark, readings_dir, readings_glob)
     job.start(listing, readings).awaitTermination()

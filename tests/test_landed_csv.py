@@ -107,3 +107,11 @@ def test_station_export_csv_round_trip(spark, data_root, tmp_path, tables):
     from_table = stations.parsed_station_export(t.station_exports().dropDuplicates(["file_name", "line_no"]), t.stations())
     assert from_csv.exceptAll(from_table.select(*from_csv.columns)).isEmpty()
     assert from_table.select(*from_csv.columns).exceptAll(from_csv).isEmpty()
+
+
+def test_station_exports_with_other_headers_keep_their_columns(spark, tmp_path):
+    keys = ["2025-05-01", "00:10:00", "1", "M"]
+    _write(tmp_path / "a.csv", ["wet_data", "wet_ora", "wet_wst_codice", "wet_status", "wet_niederschl", "wet_t_2m"], [[*keys, "5", "120"]], sep=";", encoding="utf-8")
+    _write(tmp_path / "bü.csv", ["wet_t_2m", "wet_x", "wet_data", "wet_ora", "wet_wst_codice", "wet_status", "wet_niederschl"], [["120", "7", *keys, "5"]], sep=";", encoding="utf-8")
+    rows = read_station_exports_csv(spark, str(tmp_path)).collect()
+    assert sorted((r.file_name, r.wet_niederschl, r.wet_t_2m, r.wet_x) for r in rows) == [("a.csv", "5", "120", None), ("bü.csv", "5", "120", "7")]

@@ -57,7 +57,7 @@ def test_two_rounds_equal_status_at_once(spark, tmp_path):
     def run():
         job = StatusRefresh(
             spark, str(tmp_path / "work"), read("spray_log").drop("farm_id"), read("farm_stations"),
-            read("rainfastness"), read("variety_classes"), read("interval_rules"), AS_OF, buckets=4,
+            read("rainfastness"), read("variety_classes"), read("interval_rules"), AS_OF,
         )
         job.start(landed_files(spark, landing, "*.parquet"), reading_stream(spark, feed, "*.parquet")).awaitTermination()
         return job.status_table()

@@ -1,18 +1,19 @@
-"""Sinks never replace what is there: results go to new folders, batch outputs are written once."""
+"""Sinks never replace what is there: results go to new folders, batches count once."""
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from sprayguard.sources.io import is_complete, write_once, write_table
+from sprayguard.sources.io import BatchLog, write_table
 
 
-def test_write_once_keeps_a_complete_batch(spark, tmp_path):
-    target = str(tmp_path / "batch_id=0")
-    first = spark.range(5).toDF("x")
-    write_once(first, target)
-    assert is_complete(spark, target)
-    write_once(spark.range(100).toDF("x"), target)
-    assert sorted(r.x for r in spark.read.parquet(target).collect()) == [0, 1, 2, 3, 4]
+def test_a_batch_counts_once(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path / "log"))
+    assert log.read() is None
+    spark.range(7).write.parquet(log.attempt())  # an attempt that never got to its record
+    log.write(spark.range(5), 0)
+    log.write(spark.range(100), 0)
+    log.write(spark.range(2), 1)
+    assert sorted((r.batch_id, r.id) for r in log.read().collect()) == [(0, i) for i in range(5)] + [(1, 0), (1, 1)]
 
 
 def test_write_table_refuses_an_existing_path(spark, tmp_path):

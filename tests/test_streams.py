@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from builders import SCHEMAS, ts
 from compare import normalised
+from sprayguard.plans import jobs
 from sprayguard.operators.weather import daily_rain, weather_series
 from sprayguard.sources.exports import current_exports
 from sprayguard.streaming.ingest import RAW_COLUMNS, ingest_landed_exports, landed_files
@@ -77,3 +78,13 @@ def test_daily_rain_stream_matches_batch_after_restart(spark, tmp_path):
     )
     by_day = {(r.station_id, r.day): r for r in streamed.collect()}
     assert by_day[("202", dt.date(2025, 5, 2))].n_readings == 1
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, small_dir, tmp_path):
+    for name in os.listdir(small_dir):
+        if name.split(".")[0] in SCHEMAS:
+            spark.read.parquet(os.path.join(small_dir, name)).write.parquet(str(tmp_path / name))
+    for job in (jobs.landed_export_ingest, jobs.rain_stream_daily, jobs.status_incremental_refresh):
+        file, folder = job(spark, small_dir), job(spark, str(tmp_path))
+        assert file.count() == folder.count() > 0
+        assert file.exceptAll(folder).isEmpty()
