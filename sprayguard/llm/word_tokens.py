@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
 
 import numpy as np
 
 # Words whose ids a worker process holds at a time.
 CACHED_WORDS = 700_000
-# Words of ASCII letters, with one of these behind them, that are put together from two parts.
-ENDINGS = (b".", b",")
+# Words of letters, with one of these behind them, are put together from two parts.
+ENDINGS = (".", ",")
+# Letters before this one have no other form that a tokenizer's normalization would unite with them.
+BEYOND_LATIN = "\u0250"
 
 _loaded: dict[int, "WordTokens"] = {}
 
@@ -33,12 +34,23 @@ def word_tokens(definition: str) -> "WordTokens":
     return _loaded[key]
 
 
-class WordTokens:
+class Signs(dict):
+    """What the tokenizer's pre-tokenization makes of a letter, by code point."""
+
+    def __init__(self, tokenizer) -> None:
+        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, code: int) -> str:
+        self[code] = "".join(part for part, _ in self.split(chr(code)))
+        return self[code]
+
+
+class WordTokens(dict):
     """Encodes texts word by word.
 
     The tokenizer must never join characters across ASCII white space, so that a text's ids
-    are those of its words, one after another. Most words come again and again; their ids are
-    kept as little-endian unsigned 32-bit integers.
+    are those of its words, one after another. Most words come again and again; as a
+    dictionary, this keeps their ids as little-endian unsigned 32-bit integers.
     """
 
     def __init__(self, definition: str) -> None:
@@ -47,45 +59,41 @@ class WordTokens:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
-        self.known: dict[bytes, bytes] = {}
+        self.signs = Signs(self.tokenizer)
         if self._whole("Ab cd. Ef") != b"".join(map(self._whole, ("Ab", "cd.", "Ef"))):
             raise ValueError("this tokenizer joins characters across white space")
         # Whether lower-cased letters are one unit for the model, and what ends them another.
         self.plain = all(
-            self._whole(f"Tokenizing{e.decode()}") == self._letters(b"Tokenizing") + (self._whole(e.decode()) if e else b"")
-            for e in (b"", *ENDINGS)
+            self._whole(word + ending) == self._letters(word) + (self._whole(ending) if ending else b"")
+            for word in ("Tokenizing", "Éclairé")
+            for ending in ("", *ENDINGS)
         )
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _letters(self, word: bytes) -> bytes:
-        return np.array([t.id for t in self.model.tokenize(word.lower().decode())], "<u4").tobytes()
+    def _letters(self, word: str) -> bytes:
+        word = word.lower()
+        if not word.isascii():
+            word = word.translate(self.signs)
+        return np.array([t.id for t in self.model.tokenize(word)], "<u4").tobytes()
 
-    def _new(self, word: bytes) -> bytes:
-        if self.plain and word.isalpha():
+    def _new(self, word: str) -> bytes:
+        if self.plain and (word.isascii() or max(word) < BEYOND_LATIN):
             lower = word.lower()
-            found = self.known.get(lower) if lower != word else None
-            return found or self._letters(word)
-        if self.plain and word[-1:] in ENDINGS and word[:-1].isalpha():
-            return self.word(word[:-1]) + self.word(word[-1:])
-        return self._whole(word.decode())
-
-    def word(self, word: bytes) -> bytes:
-        ids = self.known.get(word)
-        if ids is None:
-            if len(self.known) >= CACHED_WORDS:
-                self.known.clear()
-            ids = self.known[word] = self._new(word)
+            if word.isalpha() and lower.isalpha():  # a dot may come off a capital I
+                return (self.get(lower.encode()) if lower != word else None) or self._letters(lower)
+            if word[-1] in ENDINGS and lower[:-1].isalpha():
+                return self[word[:-1].encode()] + self[word[-1].encode()]
+        return self._whole(word)
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self._new(word.decode())
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = ids
         return ids
 
     def ids(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text, 4 bytes each."""
-        words = text.split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            return b"".join(self._each(words))
-
-    def _each(self, words: Iterable[bytes]) -> Iterable[bytes]:
-        return map(self.word, words)
+        return b"".join(map(self.__getitem__, text.split()))
