@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sprayguard.functions import decimal_comma, parse_station_time, station_file_key, thousands_decimal
+from sprayguard.operators.weather import RAIN_DECIMAL, rain_decimal
 
 EXPORT_PREFIX = "wet_"
 # Columns of a station export that are not measurements (after the prefix is stripped).
@@ -140,18 +141,57 @@ def weather_page_rows(pages: DataFrame) -> DataFrame:
     return with_cells.select("page_id", "station_id", day.alias("day"), *values, "fetched_at")
 
 
-def rain_source_comparison(page_rows: DataFrame, export_daily: DataFrame) -> DataFrame:
-    """Daily rain from the newest stored page against the station export's daily total."""
+def newest_page_rain(page_rows: DataFrame) -> DataFrame:
+    """Daily rain of the page that was stored last for a station and day."""
     newest = F.max(F.struct("fetched_at", "page_id", "rain_mm"))
-    pages = page_rows.groupBy("station_id", "day").agg(newest.alias("p")).select(
+    return page_rows.groupBy("station_id", "day").agg(newest.alias("p")).select(
         "station_id", "day", F.col("p.rain_mm").alias("page_rain")
     )
+
+
+def rain_source_comparison(page_rows: DataFrame, export_daily: DataFrame) -> DataFrame:
+    """Daily rain from the newest stored page against the station export's daily total."""
     exports = export_daily.select(F.col("wst_codice").alias("station_id"), "day", F.col("rain_mm").alias("export_rain"))
-    return pages.join(exports, ["station_id", "day"]).select(
+    return newest_page_rain(page_rows).join(exports, ["station_id", "day"]).select(
         "station_id", "day", "page_rain", "export_rain", (F.col("export_rain") - F.col("page_rain")).alias("diff")
     )
 
 
+def _hourly_rain(rows: DataFrame, station: str, time: str, rain, name: str) -> DataFrame:
+    known = rows.select(
+        F.col(station).alias("station_id"),
+        F.to_date(time).alias("day"),
+        F.hour(time).alias("hour"),
+        rain_decimal(rain).alias(name),
+    )
+    return known.where(F.col("day").isNotNull() & F.col(name).isNotNull())
+
+
+def combined_daily_rain(series: DataFrame, parsed_exports: DataFrame, page_rows: DataFrame) -> DataFrame:
+    """One daily rain series per station from the feed, the station exports and the stored pages.
+
+    Each clock hour takes the feed's rain, or the station export's where the feed has none. A
+    day with all 24 hours is their sum ('hourly'); any other takes the page's value ('page') or,
+    failing that, the sum of the hours there are ('partial').
+    """
+    feed = _hourly_rain(series, "station_id", "ts", F.col("rain_mm"), "feed")
+    export = _hourly_rain(parsed_exports, "wst_codice", "datetime", _optional(parsed_exports, "niederschl"), "export")
+    hours = feed.unionByName(export, allowMissingColumns=True).groupBy("station_id", "day", "hour").agg(
+        F.coalesce(F.sum("feed"), F.sum("export")).alias("rain")
+    )
+    days = hours.groupBy("station_id", "day").agg(F.sum("rain").alias("rain"), F.count(F.lit(1)).cast("int").alias("hours"))
+    pages = newest_page_rain(page_rows.where(F.col("day").isNotNull())).where(F.col("page_rain").isNotNull())
+    full = F.coalesce(F.col("hours") == 24, F.lit(False))
+    by_page = F.col("page_rain").isNotNull()
+    return days.join(pages, ["station_id", "day"], "full").select(
+        "station_id",
+        "day",
+        F.when(~full & by_page, rain_decimal(F.col("page_rain"))).otherwise(F.col("rain")).cast(RAIN_DECIMAL).alias("rain_mm"),
+        F.coalesce("hours", F.lit(0)).alias("n_hours"),
+        F.when(full, F.lit("hourly")).when(by_page, F.lit("page")).otherwise(F.lit("partial")).alias("source"),
+    )
+
+
 def union_batches(frames: list[DataFrame], order_by: list[str] | None = None) -> DataFrame:
     """Stack batches of weather rows (say, one per month) by column name.
 

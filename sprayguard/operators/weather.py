@@ -7,9 +7,13 @@ however many deliveries or farms a station has.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sprayguard.functions import naive_timestamp
+
 RAIN_DECIMAL = "decimal(18,3)"
 
 
@@ -128,3 +132,34 @@ def rain_intensity_quantiles(series: DataFrame, accuracy: int = 10_000) -> DataF
             F.col("q")[2].alias("p99"),
         )
     )
+
+
+def month_hours(year: int, as_of: dt.datetime) -> dict[str, int]:
+    """Clock hours of each month of ``year`` that begin before ``as_of``; months without any are left out."""
+    starts = [dt.datetime(year, m, 1) for m in range(1, 13)] + [dt.datetime(year + 1, 1, 1)]
+    hour = dt.timedelta(hours=1)
+    counts = {a.strftime("%Y-%m"): -((a - min(b, as_of)) // hour) for a, b in zip(starts, starts[1:])}
+    return {month: n for month, n in counts.items() if n > 0}
+
+
+def station_coverage_by_farm(farms: DataFrame, series: DataFrame, year: int, as_of: dt.datetime) -> DataFrame:
+    """Share of each month's hours up to ``as_of`` in which the farm's station has a rain value.
+
+    Hours are counted per station, so farms that share one add a row a month each, not readings.
+    ``series`` may be limited to ``year``.
+    """
+    hours = month_hours(year, as_of)
+    farm = farms.select("farm_id", "station_id")
+    if not hours:
+        return farm.selectExpr("*", "'' AS month", "0L AS n_hours", "0L AS n_covered", "0D AS share").where(F.lit(False))
+    day = F.to_date("ts")
+    covered = (
+        series.where(F.col("rain_mm").isNotNull() & (F.year("ts") == year) & (F.col("ts") < naive_timestamp(as_of)))
+        .groupBy("station_id", F.date_format(day, "yyyy-MM").alias("month"))
+        .agg(F.countDistinct(day, F.hour("ts")).alias("n_covered"))
+    )
+    months = F.array(*[F.struct(F.lit(m).alias("month"), F.lit(n).cast("long").alias("n_hours")) for m, n in hours.items()])
+    n_covered = F.coalesce("n_covered", F.lit(0)).cast("long")
+    return farm.select("*", F.inline(months)).join(covered, ["station_id", "month"], "left").select(
+        "farm_id", "station_id", "month", "n_hours", n_covered.alias("n_covered"), (n_covered / F.col("n_hours")).alias("share")
+    )

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sprayguard.operators import catalogs, overview, stations, status, treatments, weather
+from sprayguard.operators import catalogs, history, overview, stations, status, treatments, weather
+from sprayguard.sources import log_csv
 from sprayguard.sources.io import stream_source, write_table
 from sprayguard.plans.protection import ProtectionPlan
 from sprayguard.settings import Settings
@@ -82,6 +83,19 @@ def export_snapshot_diff(spark: SparkSession, base_dir: str, settings: Settings
     t = OrchardTables(spark, base_dir)
     return treatments.export_snapshot_diff(t.spray_log(), t.export_files())
 
+def csv_log_rows(spark: SparkSession, base_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Rows of the logs kept as CSV files; malformed lines are written to the same table, apart."""
+    parsed = log_csv.parse_log_lines(OrchardTables(spark, base_dir).csv_logs())
+    written = write_table(parsed, "csv_log_rows", partition_by=["outcome"])
+    return written.where("outcome = 'read'").select(*log_csv.LOG_ROW_COLUMNS)
+
+def treatment_history(spark: SparkSession, base_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Treatments of all years, written as a table; rows without a valid date are kept in it, apart."""
+    t = OrchardTables(spark, base_dir)
+    parsed = history.parse_history(t.spray_log(), t.export_files(), log_csv.log_rows(t.csv_logs()), settings or Settings())
+    written = write_table(parsed, "treatment_history", partition_by=["outcome"])
+    return written.where("outcome = 'kept'").select(*history.HISTORY_COLUMNS)
+
 # Catalogs
 
 def catalog_key_check(spark: SparkSession, base_dir: str, settings: Settings | None = None) -> DataFrame:
@@ -223,6 +237,12 @@ def rain_intensity_quantiles(spark: SparkSession, base_dir: str, settings: Setti
     series = weather.weather_series(OrchardTables(spark, base_dir).rain_readings())
     return weather.rain_intensity_quantiles(series)
 
+def station_coverage_by_farm(spark: SparkSession, base_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Share of each month's hours with a rain value at the farm's station."""
+    plan = _plan(spark, base_dir, settings)
+    s = plan.settings
+    return weather.station_coverage_by_farm(plan.tables.farm_stations(), plan.season_series, s.year, s.as_of)
+
 # Station exports and pages
 
 def station_export_tidy(spark: SparkSession, base_dir: str, settings: Settings | None = None) -> DataFrame:
@@ -247,6 +267,13 @@ def rain_source_comparison(spark: SparkSession, base_dir: str, settings: Setting
     daily = stations.station_daily_weather(stations.parsed_station_export(t.station_exports(), t.stations()))
     return stations.rain_source_comparison(pages, daily)
 
+def combined_daily_rain(spark: SparkSession, base_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Daily rain per station, with outages of the feed filled from station exports and pages."""
+    t = OrchardTables(spark, base_dir)
+    exports = stations.parsed_station_export(t.station_exports(), t.stations())
+    pages = stations.weather_page_rows(t.weather_pages())
+    return stations.combined_daily_rain(weather.weather_series(t.rain_readings()), exports, pages)
+
 
 
 # Reports

@@ -12,6 +12,7 @@ TABLE_COLUMNS = {
     "stations": ("station_id", "station_name", "altitude_m", "opened_on"),
     "export_files": ("file_id", "farm_id", "path", "size_bytes", "ctime"),
     "spray_log": ("file_id", "farm_id", "row_no", "datum", "anlage", "mittel", "grund", "menge", "einheit", "bemerkung"),
+    "csv_logs": ("csv_id", "farm_id", "jahr", "line_no", "line"),
     "rainfastness": ("mittel", "regenbestaendigkeit"),
     "variety_classes": ("sorte", "mehltauanfaelligkeit"),
     "interval_rules": ("mittel", "jahreszeit", "range_type", "hoch", "normal", "gering"),
@@ -71,6 +72,9 @@ class OrchardTables:
     def spray_log(self) -> DataFrame:
         return self.table("spray_log")
 
+    def csv_logs(self) -> DataFrame:
+        return self.table("csv_logs")
+
     def rainfastness(self) -> DataFrame:
         return self.table("rainfastness")
 

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 INPUT_TABLES = (
-    "farm_stations", "stations", "export_files", "spray_log", "rainfastness", "variety_classes",
+    "farm_stations", "stations", "export_files", "spray_log", "csv_logs", "rainfastness", "variety_classes",
     "interval_rules", "rain_readings", "station_exports", "weather_pages",
 )
 
