@@ -109,9 +109,11 @@ def overview_matrix(cells: DataFrame, reasons: list[str]) -> DataFrame:
 
 
 def export_overview(cells: DataFrame, path: str, reasons: list[str]) -> None:
-    """Write the label matrix to the new folder ``path`` as CSV with a header, one folder per farm.
+    """Write the label matrix to the new folder ``path`` as CSV files with a header, sorted by farm.
 
-    Each export goes to a folder of its own; an existing ``path`` is an error, so an
-    earlier export is never replaced or removed.
+    A farm's rows lie together in one file, which holds many farms. An existing ``path`` is an
+    error, so an earlier export is never replaced or removed.
     """
-    overview_matrix(cells, reasons).write.mode("errorifexists").partitionBy("farm_id").option("header", True).csv(path)
+    matrix = overview_matrix(cells, reasons).repartitionByRange("farm_id")
+    ordered = matrix.sortWithinPartitions("farm_id", "metric", "field", "variety")
+    ordered.write.mode("errorifexists").option("header", True).csv(path)

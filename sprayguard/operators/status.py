@@ -224,17 +224,17 @@ def application_exposure(
     )
     cut = time_of_day_seconds(settings.as_of)
     end_day, end_part = instant_bound(settings.as_of, cut)
-    ranges = apps.where(F.col("station_id").isNotNull()).select(
-        *CELL,
-        "treated_on",
-        "station_id",
+    bounds = ["station_id", "lo_day", "lo_part", "hi_day", "hi_part"]
+    apps = apps.select(
+        "*",
         F.col("treated_on").alias("lo_day"),
         F.lit(0).alias("lo_part"),
         F.coalesce(F.col("next_day"), F.lit(end_day)).alias("hi_day"),
         F.when(F.col("next_day").isNotNull(), F.lit(0)).otherwise(F.lit(end_part)).alias("hi_part"),
     )
-    totals = range_totals(series, ranges, cut).select(*CELL, "treated_on", "rain", "n_any")
-    out = apps.join(totals, [*CELL, "treated_on"], "left")
+    # Farms at one station share most ranges, so each is looked up once.
+    ranges = apps.where(F.col("station_id").isNotNull()).select(*bounds).distinct()
+    out = apps.join(range_totals(series, ranges, cut).select(*bounds, "rain", "n_any"), bounds, "left")
     rain = F.when(F.col("n_any") > 0, F.col("rain")).cast(RAIN_DECIMAL)
     return out.select(
         *CELL,
