@@ -4,6 +4,10 @@ The first graph comes from sorting all vectors by the sides of random planes the
 times over, and comparing each with those next to it. Each round then brings together a vector
 and its neighbours in one place and compares all of them with each other. Pairs are compared
 by cosine in double precision, and only those at the threshold or above become links.
+
+Equal vectors are searched as one. A vector's nearest may all be links, as in a group of near
+copies; its list then gets as many places again for the nearest vectors beyond its links, so the
+search goes on past the group. No comparison drops a link that connects what others don't.
 """
 
 from __future__ import annotations
@@ -56,20 +60,45 @@ def _units(vectors: pa.Array) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def _best_pairs(ids: np.ndarray, cosines: np.ndarray, others: np.ndarray, most: int) -> pa.RecordBatch:
-    """Each row's ``most`` nearest others, as a table of ``a``, ``b`` and ``cosine``."""
+def distinct_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row (``id``, ``vector``, ``weight``) for all equal vectors, and the ``node`` and ``weight`` of every id.
+
+    The node is the smallest id of the equal vectors, the weight their number.
+    """
+    keys = {"key": F.xxhash64("vector"), "key2": F.xxhash64(F.lit(1), "vector")}  # 128 bits in all
+    keyed = vectors.select("id", *(key.alias(name) for name, key in keys.items()))
+    first = keyed.groupBy(*keys).agg(F.min("id").alias("node"), F.count("*").alias("weight"))
+    copies = materialize(keyed.join(first, list(keys)).select("id", "node", "weight"), "vector-copies")
+    nodes = copies.where("id = node").select("id", "weight")
+    return materialize(vectors.join(nodes, "id").select("id", "vector", "weight"), "distinct-vectors"), copies
+
+
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def _best_pairs(ids: np.ndarray, cosines: np.ndarray, others: np.ndarray, most: int = 2) -> Pairs:
+    """Each row's ``most`` nearest others, as ``a``, ``b`` and ``cosine``."""
     most = min(most, cosines.shape[1])
     best = np.argpartition(-cosines, most - 1, axis=1)[:, :most]
     near = np.take_along_axis(cosines, best, axis=1).ravel()
     a, b = np.repeat(ids, most), np.take_along_axis(others, best, axis=1).ravel()
     real = near > -2
-    return pa.record_batch([pa.array(a[real]), pa.array(b[real]), pa.array(near[real])], ["a", "b", "cosine"])
+    return a[real], b[real], near[real]
+
+
+def _kept_pairs(ids: np.ndarray, cosines: np.ndarray, others: np.ndarray, links: list[Pairs], threshold: float) -> pa.RecordBatch:
+    """Each row's nearest others, the nearest that aren't links if those all are, and ``links``."""
+    linked = cosines >= threshold
+    full = linked.sum(axis=1) >= 2
+    beyond = _best_pairs(ids[full], np.where(linked[full], -3.0, cosines[full]), others[full])
+    columns = zip(_best_pairs(ids, cosines, others), beyond, *links, strict=True)
+    return pa.record_batch([pa.array(np.concatenate(column)) for column in columns], ["a", "b", "cosine"])
 
 
 PAIR = "a long, b long, cosine double"
 
 
-def first_pairs(vectors: DataFrame, seed: int) -> DataFrame:
+def first_pairs(vectors: DataFrame, seed: int, threshold: float = THRESHOLD) -> DataFrame:
     """Near pairs among vectors that a random sorting puts side by side."""
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,25 +120,35 @@ def first_pairs(vectors: DataFrame, seed: int) -> DataFrame:
             whole = table.to_batches()[0]
             ids, units = whole["id"].to_numpy(), _units(whole["vector"])
             cosines, others = np.full((len(ids), 2 * BESIDE), -3.0), np.zeros((len(ids), 2 * BESIDE), np.int64)
+            links, next_to, closer = [], None, None
             for by in range(1, min(BESIDE, len(ids) - 1) + 1):
                 near = np.einsum("ij,ij->i", units[by:], units[:-by])
+                linked = near >= threshold
+                # A link is left out if the row between, next to the later one, links both.
+                new = np.flatnonzero(linked if by == 1 else linked & ~(next_to[by - 1 :] & closer[:-1]))
+                links.append((ids[new + by], ids[new], near[new]))
+                next_to, closer = linked if by == 1 else next_to, linked
                 cosines[by:, by - 1], others[by:, by - 1] = near, ids[:-by]
                 cosines[:-by, BESIDE + by - 1], others[:-by, BESIDE + by - 1] = near, ids[by:]
-            yield _best_pairs(ids, cosines, others, 2)
+            yield _kept_pairs(ids, cosines, others, links, threshold)
             held = whole.slice(max(0, len(whole) - BESIDE))
 
-    rows = vectors.mapInArrow(coded, f"code long, id long, vector {dict(vectors.dtypes)['vector']}")
+    rows = vectors.select("id", "vector").mapInArrow(coded, f"code long, id long, vector {dict(vectors.dtypes)['vector']}")
     return rows.repartitionByRange("code").sortWithinPartitions("code", "id").mapInArrow(compared, PAIR)
 
 
-def nearest(pairs: DataFrame, most: int = NEIGHBOURS) -> DataFrame:
-    """The ``most`` nearest neighbours ``b`` of every ``a``."""
+def nearest(pairs: DataFrame, most: int = NEIGHBOURS, threshold: float = THRESHOLD) -> DataFrame:
+    """The ``most`` nearest neighbours ``b`` of every ``a``; if all are links, also the ``most`` nearest beyond its links."""
     distinct = pairs.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-    place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), "b"))
-    return distinct.withColumn("place", place).where(F.col("place") <= most).drop("place")
+    of_a = Window.partitionBy("a")
+    place = F.row_number().over(of_a.orderBy(F.desc("cosine"), "b"))
+    links = F.count_if(F.col("cosine") >= threshold).over(of_a)
+    beyond = F.col("place") - F.col("links")
+    kept = (F.col("place") <= most) | ((F.col("links") >= most) & beyond.between(1, most))
+    return distinct.withColumns({"place": place, "links": links}).where(kept).drop("place", "links")
 
 
-def refined_pairs(graph: DataFrame, vectors: DataFrame) -> DataFrame:
+def refined_pairs(graph: DataFrame, vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Near pairs among each vector's neighbours, in both directions, and itself.
 
     A vector that is a neighbour of very many has its group dealt into cells, so that no group
@@ -125,14 +164,19 @@ def refined_pairs(graph: DataFrame, vectors: DataFrame) -> DataFrame:
                 ids, units = group["id"].to_numpy(), _units(group["vector"])
                 cosines = units @ units.T
                 np.fill_diagonal(cosines, -3.0)
-                yield _best_pairs(ids, cosines, np.broadcast_to(ids, cosines.shape), 2)
+                # A link is left out if an earlier row links both of its ends.
+                linked = np.tril(cosines >= threshold)
+                a, b = np.nonzero(linked & (linked.astype(np.float32) @ linked.T.astype(np.float32) == 0))
+                links = [(ids[a], ids[b], cosines[a, b])]
+                yield _kept_pairs(ids, cosines, np.broadcast_to(ids, cosines.shape), links, threshold)
 
-    return met.join(vectors, "id").repartition("group").sortWithinPartitions("group").mapInArrow(compared, PAIR)
+    return met.join(vectors.select("id", "vector"), "id").repartition("group").sortWithinPartitions("group").mapInArrow(compared, PAIR)
 
 
 def link_counts(vectors: DataFrame, groups: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``id`` and ``n_links`` for members of ``groups`` (``node``, ``component``): all links within a group.
 
+    A link to a vector counts as often as its weight; links between equal vectors aren't counted.
     A neighbour list that holds nothing but links says nothing about how many there are. So the
     whole group is compared, cell by cell; only counts leave a task.
     """
@@ -149,9 +193,11 @@ def link_counts(vectors: DataFrame, groups: DataFrame, threshold: float = THRESH
         for group in sorted_groups(batches, "group"):
             units, ids = _units(group["vector"]), group["id"].to_numpy()
             low, high = (group[c].to_numpy(zero_copy_only=False) for c in ("low", "high"))
-            linked = units[low] @ units[high].T >= threshold
+            linked, weight = units[low] @ units[high].T >= threshold, group["weight"].to_numpy()
             within = bool((low & high).all())  # one cell with itself
-            counts = [(ids[low], linked.sum(axis=1) - within)] + ([] if within else [(ids[high], linked.sum(axis=0))])
+            if within:
+                np.fill_diagonal(linked, False)
+            counts = [(ids[low], linked @ weight[high])] + ([] if within else [(ids[high], weight[low] @ linked)])
             for of, n in counts:
                 yield pa.record_batch([pa.array(of), pa.array(n.astype(np.int64))], ["id", "n"])
 
@@ -172,10 +218,11 @@ def audited_recall(vectors: DataFrame, found: DataFrame, threshold: float = THRE
         for batch in batches:
             for at in range(0, len(batch), CELL):
                 part = batch.slice(at, CELL)
-                total += (_units(part["vector"]) @ asked.T >= threshold).sum(axis=0)
+                linked = (_units(part["vector"]) @ asked.T >= threshold) & (part["id"].to_numpy()[:, None] != ids)
+                total += part["weight"].to_numpy() @ linked
         yield pa.record_batch([pa.array(ids), pa.array(total)], ["id", "n"])
 
-    true = vectors.mapInArrow(counted, "id long, n long").groupBy("id").agg((F.sum("n") - 1).alias("n"))
+    true = vectors.mapInArrow(counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     row = true.join(found, "id", "left").agg(F.sum("n"), F.sum(F.coalesce("n_links", F.lit(0)))).first()
     return row[1] / row[0] if row[0] else 1.0
 
@@ -188,14 +235,14 @@ def embedding_duplicates(
     Rows that can't link (see ``usable_vectors``) have no links and are their own component. If
     the audit finds fewer than ``RECALL`` of all links, further sortings are added to the graph.
     """
-    vectors = materialize(usable_vectors(rows, id_col, vector_col), "vectors")
+    vectors, copies = distinct_vectors(materialize(usable_vectors(rows, id_col, vector_col), "vectors"))
     pairs = None
     for attempt in range(MOST_REPEATS):
-        found = [materialize(first_pairs(vectors, attempt), "first-pairs")]
-        graph = nearest(found[0])
+        found = [materialize(first_pairs(vectors, attempt, threshold), "first-pairs")]
+        graph = nearest(found[0], threshold=threshold)
         for _ in range(ROUNDS):
-            found.append(materialize(refined_pairs(graph, vectors), "refined-pairs"))
-            graph = nearest(found[-1].union(found[-2]))
+            found.append(materialize(refined_pairs(graph, vectors, threshold), "refined-pairs"))
+            graph = nearest(found[-1].union(found[-2]), threshold=threshold)
         for part in found:
             pairs = part if pairs is None else pairs.union(part)
         groups = materialize(connected_components(pairs.where(F.col("cosine") >= threshold).select("a", "b")), "vector-groups")
@@ -203,8 +250,10 @@ def embedding_duplicates(
         if audited_recall(vectors, links, threshold) >= RECALL:
             break
     ids = rows.select(F.col(id_col).cast("long").alias("id"))
+    n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("weight") - 1, F.lit(0))
     return (
-        ids.join(groups.withColumnRenamed("node", "id"), "id", "left")
-        .join(links, "id", "left")
-        .select("id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "id").alias("component"))
+        ids.join(copies, "id", "left")
+        .join(groups, "node", "left")
+        .join(links.withColumnRenamed("id", "node"), "node", "left")
+        .select("id", n_links.cast("long").alias("n_links"), F.coalesce("component", "node", "id").alias("component"))
     )

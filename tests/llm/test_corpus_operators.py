@@ -232,6 +232,21 @@ def test_near_vectors_match_brute_force(spark):
     assert found[len(rows) - 1].component == 0
 
 
+def test_links_between_groups_of_copies_are_found(spark):
+    rng = np.random.default_rng(1)
+    rows, expected = [], {}
+    for pair, (copies, noise) in enumerate([(3, 0.0), (12, 0.0), (30, 1e-3), (60, 1e-3)] * 3):
+        a, b = np.linalg.qr(rng.normal(size=(32, 2)))[0].T
+        for centre in (a, 0.92 * a + (1 - 0.92**2) ** 0.5 * b):
+            for _ in range(copies):
+                expected[len(rows)] = (2 * copies - 1, pair)
+                rows.append((len(rows), (centre + noise * rng.normal(size=32)).tolist()))
+    first = {pair: min(i for i, (_, p) in expected.items() if p == pair) for _, pair in expected.values()}
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {r.id: (r.n_links, r.component) for r in neighbour_graph.embedding_duplicates(vectors).collect()}
+    assert found == {i: (n, first[pair]) for i, (n, pair) in expected.items()}
+
+
 def test_token_totals_follow_changes(spark, docs, tokenizer, tmp_path):
     from tokenizers import Tokenizer
 
