@@ -24,15 +24,16 @@ from sprayguard.llm.groups import sorted_groups
 from sprayguard.sources.io import materialize
 
 THRESHOLD = 0.9
-# Random sortings of the first graph, planes in each, and rows compared on either side.
-SORTINGS, PLANES, BESIDE = 10, 30, 8
-# Neighbours kept for each vector, and rounds of refinement.
+# Random sortings of the first graph for up to SMALL vectors, planes in each, and rows compared on either side.
+SORTINGS, SMALL, PLANES, BESIDE = 10, 10_000, 30, 8
+# Neighbours kept for each vector, and rounds of refinement after the first sortings.
 NEIGHBOURS, ROUNDS = 5, 2
 # Vectors compared at once; larger groups are cut into cells, and every pair of cells is compared.
 CELL = 1024
 # Vectors of the recall audit, which are compared with all rows, and the share of links to find.
 AUDITED, RECALL = 500, 0.95
-MOST_REPEATS = 3
+# Each repeat doubles the sortings; one that still misses the share after so many is an error.
+MOST_REPEATS = 7
 
 
 def usable_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -98,15 +99,25 @@ def _kept_pairs(ids: np.ndarray, cosines: np.ndarray, others: np.ndarray, links:
 PAIR = "a long, b long, cosine double"
 
 
-def first_pairs(vectors: DataFrame, seed: int, threshold: float = THRESHOLD) -> DataFrame:
-    """Near pairs among vectors that a random sorting puts side by side."""
+def sortings_for(n_vectors: int, threshold: float = THRESHOLD) -> int:
+    """Random sortings that find a pair at ``threshold`` about as surely among ``n_vectors`` as ``SORTINGS`` do among ``SMALL``.
+
+    Vectors stay side by side if no plane parts them until few others are left with them. Each
+    doubling of the table takes one more plane, which parts such a pair with its angle over pi.
+    """
+    together = 1 - np.arccos(np.clip(threshold, 0, 1)) / np.pi
+    return int(np.ceil(SORTINGS * max(1.0, n_vectors / SMALL) ** -np.log2(together)))
+
+
+def first_pairs(vectors: DataFrame, seed: int, threshold: float = THRESHOLD, sortings: int = SORTINGS) -> DataFrame:
+    """Near pairs among vectors that one of ``sortings`` random sortings puts side by side."""
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
             units = _units(batch["vector"])
-            for sorting in range(SORTINGS):
+            for sorting in range(sortings):
                 planes = np.random.default_rng((seed, sorting)).normal(size=(units.shape[1], PLANES))
                 code = (units @ planes > 0) @ (1 << np.arange(PLANES, dtype=np.int64)) + (sorting << PLANES)
                 yield pa.record_batch([pa.array(code), batch["id"], batch["vector"]], ["code", "id", "vector"])
@@ -206,7 +217,11 @@ def link_counts(vectors: DataFrame, groups: DataFrame, threshold: float = THRESH
 
 
 def audited_recall(vectors: DataFrame, found: DataFrame, threshold: float = THRESHOLD, sample: int = AUDITED) -> float:
-    """The share of links that ``found`` has, on at most ``sample`` vectors compared with every row."""
+    """The share of links that ``found`` has, on at most ``sample`` vectors compared with every row.
+
+    It is the lower of the share of all their links and the mean share of a vector's links, so
+    that large groups, which are easy to find, don't hide missed pairs.
+    """
     picked = vectors.orderBy(F.xxhash64("id"), "id").limit(sample).collect()
     if not picked:
         return 1.0
@@ -223,8 +238,30 @@ def audited_recall(vectors: DataFrame, found: DataFrame, threshold: float = THRE
         yield pa.record_batch([pa.array(ids), pa.array(total)], ["id", "n"])
 
     true = vectors.mapInArrow(counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    row = true.join(found, "id", "left").agg(F.sum("n"), F.sum(F.coalesce("n_links", F.lit(0)))).first()
-    return row[1] / row[0] if row[0] else 1.0
+    n_found = F.coalesce("n_links", F.lit(0))
+    row = true.where("n > 0").join(found, "id", "left").agg(F.sum(n_found) / F.sum("n"), F.avg(n_found / F.col("n"))).first()
+    return 1.0 if row[0] is None else min(row)
+
+
+def linked_groups(vectors: DataFrame, threshold: float = THRESHOLD) -> tuple[DataFrame, DataFrame]:
+    """The groups (``node``, ``component``) and link counts (``id``, ``n_links``) of distinct vectors.
+
+    Sortings and rounds are added to the graph until the audit finds ``RECALL`` of all links.
+    """
+    sortings = sortings_for(vectors.count(), threshold)
+    pairs, recall = None, 0.0
+    for attempt in range(MOST_REPEATS):
+        new = materialize(first_pairs(vectors, attempt, threshold, sortings << attempt), "first-pairs")
+        pairs = new if pairs is None else pairs.union(new)
+        for _ in range(ROUNDS + attempt):
+            graph = nearest(pairs, threshold=threshold)
+            pairs = pairs.union(materialize(refined_pairs(graph, vectors, threshold), "refined-pairs"))
+        groups = materialize(connected_components(pairs.where(F.col("cosine") >= threshold).select("a", "b")), "vector-groups")
+        links = materialize(link_counts(vectors, groups, threshold), "link-counts")
+        recall = audited_recall(vectors, links, threshold)
+        if recall >= RECALL:
+            return groups, links
+    raise RuntimeError(f"only {recall:.3f} of the links between vectors were found, {RECALL} are needed")
 
 
 def embedding_duplicates(
@@ -232,23 +269,11 @@ def embedding_duplicates(
 ) -> DataFrame:
     """``id``, ``n_links`` and ``component`` (smallest id reachable by links) of every row.
 
-    Rows that can't link (see ``usable_vectors``) have no links and are their own component. If
-    the audit finds fewer than ``RECALL`` of all links, further sortings are added to the graph.
+    Rows that can't link (see ``usable_vectors``) have no links and are their own component. It
+    is an error if the search can't find ``RECALL`` of all links (see ``linked_groups``).
     """
     vectors, copies = distinct_vectors(materialize(usable_vectors(rows, id_col, vector_col), "vectors"))
-    pairs = None
-    for attempt in range(MOST_REPEATS):
-        found = [materialize(first_pairs(vectors, attempt, threshold), "first-pairs")]
-        graph = nearest(found[0], threshold=threshold)
-        for _ in range(ROUNDS):
-            found.append(materialize(refined_pairs(graph, vectors, threshold), "refined-pairs"))
-            graph = nearest(found[-1].union(found[-2]), threshold=threshold)
-        for part in found:
-            pairs = part if pairs is None else pairs.union(part)
-        groups = materialize(connected_components(pairs.where(F.col("cosine") >= threshold).select("a", "b")), "vector-groups")
-        links = materialize(link_counts(vectors, groups, threshold), "link-counts")
-        if audited_recall(vectors, links, threshold) >= RECALL:
-            break
+    groups, links = linked_groups(vectors, threshold)
     ids = rows.select(F.col(id_col).cast("long").alias("id"))
     n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("weight") - 1, F.lit(0))
     return (

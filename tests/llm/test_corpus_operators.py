@@ -247,6 +247,19 @@ def test_links_between_groups_of_copies_are_found(spark):
     assert found == {i: (n, first[pair]) for i, (n, pair) in expected.items()}
 
 
+def test_missed_links_are_searched_on_or_an_error(spark, monkeypatch):
+    vectors = spark.createDataFrame([(i, [1.0, i / 100]) for i in range(4)], "vec_id long, embedding array<double>")
+    shares = iter([0.5, 0.6, 0.7, 0.96])
+    monkeypatch.setattr(neighbour_graph, "audited_recall", lambda *_: next(shares))
+    assert {r.n_links for r in neighbour_graph.embedding_duplicates(vectors).collect()} == {3}
+    assert next(shares, None) is None
+    monkeypatch.setattr(neighbour_graph, "MOST_REPEATS", 1)
+    monkeypatch.setattr(neighbour_graph, "audited_recall", lambda *_: 0.5)
+    with pytest.raises(RuntimeError, match="0.500 of the links"):
+        neighbour_graph.embedding_duplicates(vectors)
+    assert neighbour_graph.sortings_for(100) == 10 < neighbour_graph.sortings_for(10**6) < neighbour_graph.sortings_for(10**7) < 100
+
+
 def test_token_totals_follow_changes(spark, docs, tokenizer, tmp_path):
     from tokenizers import Tokenizer
 
