@@ -13,6 +13,7 @@ search goes on past the group. No comparison drops a link that connects what oth
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +40,7 @@ MOST_REPEATS = 7
 def usable_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``id`` and ``vector`` (as given, floats or doubles) of rows that can link with any other.
 
-    Null and zero vectors and those with null or non-finite components can't; nor can those
-    whose length differs from that of most rows.
+    Null and zero vectors and those with null or non-finite components can't.
     """
     vector = F.col(vector_col)
     if dict(rows.dtypes)[vector_col] != "array<float>":
@@ -50,8 +50,7 @@ def usable_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "e
         & F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
         & F.exists("vector", lambda x: x != 0)
     )
-    usual = sound.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return sound.where(F.size("vector") == (usual.n if usual else 0)).dropDuplicates(["id"])
+    return sound.dropDuplicates(["id"])
 
 
 def _units(vectors: pa.Array) -> np.ndarray:
@@ -244,7 +243,7 @@ def audited_recall(vectors: DataFrame, found: DataFrame, threshold: float = THRE
 
 
 def linked_groups(vectors: DataFrame, threshold: float = THRESHOLD) -> tuple[DataFrame, DataFrame]:
-    """The groups (``node``, ``component``) and link counts (``id``, ``n_links``) of distinct vectors.
+    """The groups (``node``, ``component``) and link counts (``id``, ``n_links``) of distinct vectors of one length.
 
     Sortings and rounds are added to the graph until the audit finds ``RECALL`` of all links.
     """
@@ -269,11 +268,14 @@ def embedding_duplicates(
 ) -> DataFrame:
     """``id``, ``n_links`` and ``component`` (smallest id reachable by links) of every row.
 
-    Rows that can't link (see ``usable_vectors``) have no links and are their own component. It
-    is an error if the search can't find ``RECALL`` of all links (see ``linked_groups``).
+    Rows that can't link (see ``usable_vectors``) have no links and are their own component.
+    Vectors link with those of their own length, and each length is searched by itself. It is an error if the search can't find ``RECALL`` of all links (see ``linked_groups``).
     """
     vectors, copies = distinct_vectors(materialize(usable_vectors(rows, id_col, vector_col), "vectors"))
-    groups, links = linked_groups(vectors, threshold)
+    length = F.size("vector")
+    lengths = [r.n for r in vectors.groupBy(length.alias("n")).count().where("count > 1").orderBy("n").collect()]
+    found = [linked_groups(vectors.where(length == n), threshold) for n in lengths] or [linked_groups(vectors.limit(0), threshold)]
+    groups, links = (reduce(DataFrame.union, parts) for parts in zip(*found, strict=True))
     ids = rows.select(F.col(id_col).cast("long").alias("id"))
     n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("weight") - 1, F.lit(0))
     return (

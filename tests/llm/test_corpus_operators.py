@@ -247,6 +247,14 @@ def test_links_between_groups_of_copies_are_found(spark):
     assert found == {i: (n, first[pair]) for i, (n, pair) in expected.items()}
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    vectors = [[1.0, 0.0], [1.0, 0.1], [0.0, 1.0], [1.0, 0.0, 0.0], [1.0, 0.1, 0.0], [1.0, 0.0, 0.0], [2.0]]
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = {r.id: (r.n_links, r.component) for r in neighbour_graph.embedding_duplicates(rows).collect()}
+    assert found == {0: (1, 0), 1: (1, 0), 2: (0, 2), 3: (2, 3), 4: (2, 3), 5: (2, 3), 6: (0, 6)}
+    assert neighbour_graph.embedding_duplicates(rows.limit(0)).count() == 0
+
+
 def test_missed_links_are_searched_on_or_an_error(spark, monkeypatch):
     vectors = spark.createDataFrame([(i, [1.0, i / 100]) for i in range(4)], "vec_id long, embedding array<double>")
     shares = iter([0.5, 0.6, 0.7, 0.96])
