@@ -42,7 +42,7 @@ EXAMPLES = np.array([
 # Elements whose content is never text of the page.
 DROPPED = "script|style|noscript|template|title|iframe|svg|select|button|textarea|object|canvas"
 TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({DROPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<({DROPPED})\b(?:[^>]*/>|[^>]*>.*?(?:</\1\s*>|\Z))"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)|<[a-z][^>]*(?:>|\Z)""",
     re.I | re.S,
 )
@@ -56,14 +56,17 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 LOOSE = frozenset("p li dt dd tr td th thead tbody tfoot option html body head h1 h2 h3 h4 h5 h6".split())
 MAIN_TAGS = frozenset(("article", "main"))
 OTHER_TAGS = frozenset("nav aside footer form dialog menu".split())
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 HIDDEN = re.compile(r"""\shidden\b|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 MAIN_NAMES = frozenset("article content entry main post story".split())
+# Whole names: one like "content-sidebar-wrap" or "category-social" says nothing of the sort.
 OTHER_NAMES = frozenset(
     "ad ads advert advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment comments complementary consent"
     " contentinfo cookie cookies dialog discussion disqus footer form login masthead menu modal nav navbar navigation newsletter"
     " notice notification overlay pagination popup promo promoted promotion recommended related replies reply search share sharing"
-    " sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
+    " sidebar signup social sponsor sponsored subscribe subscription toolbar widget"
+    " comment-list comments-area cookie-banner cookie-notice main-nav nav-menu related-posts share-buttons site-footer site-header"
+    " site-nav social-links".split()
 )
 
 
@@ -76,25 +79,41 @@ class Block:
     words: int = 0
 
 
-def _part(tag: str, attributes: str, parent: tuple[bool, int]) -> tuple[bool, int]:
+# How an element was marked as another part than the main text: not, by a class or id, or by more than that.
+NOT, NAMED, SURE = 0, 1, 2
+
+
+def _part(tag: str, attributes: str, parent: tuple[int, int]) -> tuple[int, int]:
     """Whether an element lies in a part other than the main text, and how clearly it is the main part.
 
     2 is for elements that say so by their tag, 1 by their names. What lies in another part
-    stays there. A header counts as another part unless it is that of the article.
+    stays there, except for an outermost article or main element: the classes and ids around
+    it, and its own, don't count. Nor do those of an inner one that also has a name of the main
+    part. A header counts as another part unless it is that of the article.
     """
     other, main = parent
-    names = set()
+    outermost = tag in MAIN_TAGS and main < 2
+    if outermost and other == NAMED:
+        other = NOT
+    words = set()
     if attributes:
-        for value in NAMES.findall(attributes):
-            names.update(re.split(r"[^a-z]+", value.lower()))
-        other = other or bool(names & OTHER_NAMES) or bool(HIDDEN.search(attributes))
-    other = other or tag in OTHER_TAGS or (not main and (tag == "header" or "header" in names))
-    return other, max(main, 2 if tag in MAIN_TAGS else 1 if names & MAIN_NAMES else 0)
+        for kind, value in NAMES.findall(attributes):
+            value = value.strip("\"'").lower()
+            words.update(re.split(r"[^a-z]+", value))
+            names = set(value.split())
+            if names & OTHER_NAMES or not main and "header" in names:
+                itself = outermost or tag in MAIN_TAGS and names & MAIN_NAMES
+                other = max(other, SURE if kind.lower() == "role" else NOT if itself else NAMED)
+        if HIDDEN.search(attributes):
+            other = SURE
+    if tag in OTHER_TAGS or not main and tag == "header":
+        other = SURE
+    return other, max(main, 2 if tag in MAIN_TAGS else 1 if words & MAIN_NAMES else 0)
 
 
 def blocks(html: str) -> list[Block]:
     """The text blocks of a page in order, without empty ones."""
-    found, open_parts, clear = [], [("", (False, 0))], []
+    found, open_parts, clear = [], [("", (NOT, 0))], []
     now, in_link, at = Block(), False, 0
 
     def close() -> Block:

@@ -232,6 +232,16 @@ def test_near_vectors_match_brute_force(spark):
     assert found[len(rows) - 1].component == 0
 
 
+@pytest.mark.parametrize("around, own", [("content-sidebar-wrap", ""), ("sidebar", ""), ("", "post category-social"), ("", "post social")])
+def test_class_names_do_not_hide_an_article(around, own):
+    page = f"<nav>Home</nav><div class='{around}'><main><article class='{own}'><p>Hello world.<p class=share>Tell all</p></article></main></div>"
+    assert main_text(page.replace("<p class=share>Tell all</p>", "<div class=share>Tell all</div>")) == "Hello world."
+
+
+def test_self_closing_drawing_leaves_the_text():
+    assert main_text("<article><svg class='x' /><p>Hello</p><svg><path/>no</svg> world</article>") == "Hello world"
+
+
 def test_links_between_groups_of_copies_are_found(spark):
     rng = np.random.default_rng(1)
     rows, expected = [], {}
