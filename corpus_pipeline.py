@@ -33,10 +33,17 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near copies."""
-    found = simhash_duplicates(docs, shingle_words=3, max_bits=3)
-    kept = found.where("id = component").select(F.col("id").alias("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document, that of the smallest id, of each group of near copies; all documents without an id.
+
+    Rows are numbered for this, as an id may come more than once, with the same text or another.
+    """
+    rows = materialize(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
+    known = rows.where("doc_id IS NOT NULL")
+    found = simhash_duplicates(known, shingle_words=3, max_bits=3, id_col="row_number")
+    first = F.min(F.struct("doc_id", "row_number"))["row_number"].alias("row_number")
+    grouped = found.select(F.col("id").alias("row_number"), "component").join(known.select("row_number", "doc_id"), "row_number")
+    kept = grouped.groupBy("component").agg(first).select("row_number")
+    return known.join(kept, "row_number", "left_semi").unionByName(rows.where("doc_id IS NULL")).select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import corpus_pipeline
 import numpy as np
 import pytest
 import xxhash
@@ -242,6 +243,15 @@ def test_self_closing_drawing_leaves_the_text():
     assert main_text("<article><svg class='x' /><p>Hello</p><svg><path/>no</svg> world</article>") == "Hello world"
 
 
+def test_one_document_of_each_group_of_copies_stays(spark):
+    a, b = " ".join(words(1, 60)), " ".join(words(2, 60))
+    rows = [(5, a), (5, a), (7, a), (None, a), (None, None), (5, b), (3, b), (8, " ".join(words(3, 60)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.distinct_documents(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[0], *rows[3:5], *rows[6:]])
+
+
 def test_links_between_groups_of_copies_are_found(spark):
     rng = np.random.default_rng(1)
     rows, expected = [], {}
