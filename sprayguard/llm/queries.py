@@ -27,13 +27,31 @@ PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def corpus_token_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, as a first batch counts them."""
-    log = BatchLog(spark, new_work_dir(spark, "token-counts"))
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    count_batch(docs, log, 0, read_tokenizer(None, WORD_TOKENIZER), "word_bpe_49k")
+    """Documents and tokens by source, language and tokenizer version, after the last of several batches."""
+    log, tokenizer = BatchLog(spark, new_work_dir(spark, "token-counts")), read_tokenizer(None, WORD_TOKENIZER)
+    for batch_id, docs in enumerate(document_states(spark.read.parquet(f"{sf_dir}/documents.parquet"))):
+        count_batch(docs, log, batch_id, tokenizer, "word_bpe_49k")
     return token_totals(spark, log)
 
 
+def document_states(docs: DataFrame) -> list[DataFrame]:
+    """States of a growing corpus that end with ``docs``: each step inserts, revises and deletes some documents.
+
+    Of every 20 documents, each step inserts one, revises one that had half its text, and deletes
+    one that has a negative id. Documents without an id are there from the start.
+    """
+    docs = docs.select("doc_id", "source", "lang", "text")
+    part = F.when(F.col("doc_id").isNotNull(), F.pmod(F.xxhash64("doc_id"), F.lit(20)))
+    is_part = lambda *parts: F.coalesce(part.isin(*parts), F.lit(False))
+    half = F.expr("left(text, cast(length(text) / 2 as int))")
+
+    def before(inserted: list[int], revised: list[int], deleted: list[int]) -> DataFrame:
+        there = docs.where(~is_part(*inserted)).withColumn("text", F.when(is_part(*revised), half).otherwise(F.col("text")))
+        return there.unionByName(docs.where(is_part(*deleted)).withColumn("doc_id", -1 - F.col("doc_id")))
+
+    return [before([0, 1], [2, 3], [4, 5]), before([1], [3], [5]), docs]
+
+
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint and group of near copies of every document, by 3-word shingles and 3 bits."""
     found = simhash_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"), shingle_words=3, max_bits=3)

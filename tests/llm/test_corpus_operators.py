@@ -14,7 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from sprayguard.llm import chat_format, language_id, neighbour_graph, packing, piece_sampling, quality_rules, secret_scan, simhash, token_counts
+from sprayguard.llm import chat_format, language_id, neighbour_graph, packing, piece_sampling, quality_rules, queries, secret_scan, simhash, token_counts
 from sprayguard.llm.components import connected_components
 from sprayguard.llm.page_text import extract_text, main_text
 from sprayguard.llm.word_tokens import read_tokenizer
@@ -288,6 +288,19 @@ def test_missed_links_are_searched_on_or_an_error(spark, monkeypatch):
     assert neighbour_graph.sortings_for(100) == 10 < neighbour_graph.sortings_for(10**6) < neighbour_graph.sortings_for(10**7) < 100
 
 
+def test_corpus_totals_come_from_inserts_revisions_and_deletes(spark, tmp_path, tokenizer):
+    rows = [(i, "ab"[i % 2], "en", " ".join(words(i, 20))) for i in range(200)] + [(None, "a", "en", "no id"), (300, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    states = [{r.doc_id: r.text for r in state.collect()} for state in queries.document_states(docs)]
+    for old, new in zip(states[:-1], states[1:], strict=True):
+        assert new.keys() - old.keys() and old.keys() - new.keys() and any(old[i] != new[i] for i in old.keys() & new.keys())
+    log = BatchLog(spark, str(tmp_path / "counts"))
+    token_counts.count_batch(docs, log, 0, tokenizer, "word_bpe_49k")
+    found = queries.corpus_token_totals(spark, str(tmp_path))
+    assert Counter(found.collect()) == Counter(token_counts.token_totals(spark, log).collect())
+
+
 def test_token_totals_follow_changes(spark, docs, tokenizer, tmp_path):
     from tokenizers import Tokenizer
 
