@@ -6,10 +6,13 @@ that the environment variable TOKENIZER_DIR names on the driver.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprayguard.llm.language_id import fit_language_model, held_out, predict_languages
+from sprayguard.llm.manifest import build_manifest, folded, proof_digest, row_digest
 from sprayguard.llm.neighbour_graph import embedding_duplicates
 from sprayguard.llm.packing import pack_documents
 from sprayguard.llm.page_text import extract_text
@@ -17,12 +20,15 @@ from sprayguard.llm.piece_sampling import read_model, sample_pieces
 from sprayguard.llm.quality_rules import quality_report
 from sprayguard.llm.secret_scan import SHAPES, find_secrets
 from sprayguard.llm.simhash import simhash_duplicates
+from sprayguard.llm.token_alignment import align_tokens
 from sprayguard.llm.token_counts import count_batch, token_totals
+from sprayguard.llm.toxicity import fit_toxicity, score_toxicity
 from sprayguard.llm.word_tokens import read_tokenizer
 from sprayguard.session import new_work_dir
 from sprayguard.sources.io import BatchLog
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
@@ -128,3 +134,36 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens."""
     return pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), read_tokenizer(None, WORD_TOKENIZER))
+
+
+def dataset_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's place in a Merkle tree by source, and what a check against the root finds.
+
+    To show that the check works, every fifth document by checksum comes back with its capitals lost.
+    """
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "source", "lang", "n_chars", "text")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    text = F.when(changed, F.translate("text", ascii_uppercase, ascii_lowercase)).otherwise(F.col("text"))
+    docs = docs.withColumn("returned", row_digest("doc_id", "source", "lang", "n_chars", text))
+    found = build_manifest(docs, ["doc_id", "source", "lang", "n_chars", "text"], keep=["returned"])
+    return found.select(
+        "doc_id", "leaf", "subroot", "root",
+        proof_digest(F.col("proof")).alias("proof_sha256"),
+        folded(F.col("returned"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, by a lexicon that never saw the held-out quarter."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    model = fit_toxicity(docs.where(~held_out("doc_id")), labels.where(~held_out("doc_id")))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out("doc_id").alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def aligned_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How a byte-level tokenizer and a SentencePiece model cut every document."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return align_tokens(docs, read_tokenizer(None, BYTE_TOKENIZER), read_model(None, PIECE_MODEL))
