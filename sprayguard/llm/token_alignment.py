@@ -8,7 +8,7 @@ written once; later passes over them count linked pairs of ids over all texts an
 
 from __future__ import annotations
 
-import os
+import json
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 
 from sprayguard.sources.io import materialize
 
+# How the byte-level tokenizer splits texts into words.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Merged ends in a piece, and characters that are encoded at once.
 PIECE_ENDS = 32_768
-ENCODED_CHARS = 2_000_000
+ENCODED_CHARS = 200_000
 # Pairs of ids whose counts every task holds; rarer ones are joined.
 COMMON_PAIRS = 500_000
 # Links that a task counts at once.
-COUNTED_LINKS = 4_000_000
+COUNTED_LINKS = 1_000_000
 ID_BITS = 32
 
 PIECES = (
@@ -42,25 +44,28 @@ def byte_letters() -> dict[str, int]:
 
 
 class TokenizerPair:
-    """Both tokenizers, with the bytes of each of their tokens."""
+    """Both tokenizers, with the bytes of each of their tokens.
+
+    The byte-level one must split texts by WORDS, and its ids must ascend in the order of its
+    merges; then merging by ids gives what its definition does, in a third of the time.
+    """
 
     def __init__(self, byte_level: str, pieces: bytes) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.a, self.b = Tokenizer.from_str(byte_level), SentencePieceProcessor(model_proto=pieces)
-        self.a.encode_special_tokens = True
-        letters = byte_letters()
-        as_bytes = lambda entry: bytes(letters[c] for c in entry) if all(c in letters for c in entry) else entry.encode()
-        self.a_bytes = [as_bytes(self.a.id_to_token(n) or "") for n in range(self.a.get_vocab_size())]
+        from tiktoken import Encoding
+
+        letters, definition = byte_letters(), json.loads(byte_level)
+        special = {token["id"] for token in definition["added_tokens"]}
+        vocabulary = {n: bytes(map(letters.__getitem__, entry)) for entry, n in definition["model"]["vocab"].items() if n not in special}
+        self.a_bytes = [vocabulary.get(n, b"") for n in range(max(vocabulary) + 1)]
+        self.a = Encoding("byte-level", pat_str=WORDS, mergeable_ranks={token: n for n, token in vocabulary.items()}, special_tokens={})
+        self.b = SentencePieceProcessor(model_proto=pieces)
         piece = lambda n: bytes([int(self.b.id_to_piece(n)[1:-1], 16)]) if self.b.is_byte(n) else self.b.id_to_piece(n).replace("▁", " ").encode()
         self.b_bytes = [piece(n) for n in range(self.b.get_piece_size())]
 
     def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
         """Ids of each text with a space in front, by both tokenizers."""
-        found = self.a.encode_batch([f" {text}" for text in texts], add_special_tokens=False)
-        return zip((f.ids for f in found), self.b.encode(texts, num_threads=1), strict=True)
+        return zip((self.a.encode_ordinary(f" {text}") for text in texts), self.b.encode(texts, num_threads=1), strict=True)
 
 
 def crossing(a: np.ndarray, b: np.ndarray, diagonal: int) -> tuple[int, int]:
@@ -130,11 +135,11 @@ def aligned_pieces(docs: DataFrame, byte_level: str, pieces: bytes, id_col: str
                 i2, j2 = crossing(a_ends, b_ends, min(diagonal, len(a) + len(b)))
                 groups.add(a[i:i2], a_ends[i:i2], b[j:j2], b_ends[j:j2])
                 lead = (a_ends[i - 1] if i else 0) - (b_ends[j - 1] if j else 0)
-                n_links = len(np.union1d(a_ends[i:i2], b_ends[j:j2]))
+                n_groups = groups.n_groups - seen
                 last = i2 == len(a) and j2 == len(b)
                 yield (
                     text_at, row_id, a[i : i2 + 1].astype(np.int32), b[j : j2 + 1].astype(np.int32), i2 < len(a), j2 < len(b), int(lead),
-                    i2 - i, j2 - j, groups.n_groups - seen, n_links, groups.digest.hexdigest() if last else None,
+                    i2 - i, j2 - j, n_groups, i2 - i + j2 - j - n_groups, groups.digest.hexdigest() if last else None,
                 )
                 i, j, seen = i2, j2, groups.n_groups
                 if last:
@@ -183,7 +188,8 @@ def links_of(pieces: pa.RecordBatch, a_sizes: np.ndarray, b_sizes: np.ndarray) -
         ids.append(flat.astype(np.int64))
         ends.append(total[1:] + np.repeat(base, lengths))
         closed.append(is_closed)
-    cuts = np.union1d(ends[0][closed[0]], ends[1][closed[1]])
+    cuts = np.sort(np.concatenate([end[of] for end, of in zip(ends, closed, strict=True)]), kind="stable")
+    cuts = cuts[np.diff(cuts, prepend=-1) > 0]
     a, b = (of[np.searchsorted(end, cuts)] for of, end in zip(ids, ends, strict=True))
     return cuts >> 40, a << ID_BITS | b
 

@@ -1,6 +1,7 @@
 """Aligned tokens against a plain merge of both tokenizers' ends. All texts are made up."""
 
 import hashlib
+import random
 from collections import Counter
 
 import numpy as np
@@ -10,6 +11,7 @@ from sprayguard.llm.piece_sampling import read_model
 from sprayguard.llm.token_alignment import TokenizerPair, align_tokens, crossing
 from sprayguard.llm.word_tokens import read_tokenizer
 
+PARTS = ["a", "Bc", " ", "  ", "\n", "\t", "'s", "'ll", "1", "23", ".", "é", "ß", "\u3000", "🎉", "中", "the", "\r", "\x85", "<|endoftext|>"]
 DOCS = "doc_id long, text string, n_links long, pair string"
 
 
@@ -64,6 +66,15 @@ def test_alignment_matches_a_plain_merge(spark, models):
             assert r.groups_sha256 == digest(groups)
 
 
+def test_ids_are_those_of_the_definition(models):
+    from tokenizers import Tokenizer
+
+    plain, pair = Tokenizer.from_str(models[0]), TokenizerPair(*models)
+    plain.encode_special_tokens = True
+    texts = ["".join(random.Random(n).choices(PARTS, k=40)) for n in range(2000)] + [chr(n) + "x " + chr(n) for n in range(0, 0xD800, 7)]
+    assert [a for a, _ in pair.encode(texts)] == [plain.encode(" " + text, add_special_tokens=False).ids for text in texts]
+
+
 def test_no_rows(spark, models):
     assert align_tokens(spark.createDataFrame([], DOCS), *models).count() == 0
 
