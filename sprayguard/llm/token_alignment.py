@@ -22,7 +22,7 @@ from sprayguard.sources.io import materialize
 # How the byte-level tokenizer splits texts into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Merged ends in a piece, and characters that are encoded at once.
-PIECE_ENDS = 32_768
+PIECE_ENDS = 8_192
 ENCODED_CHARS = 200_000
 # Pairs of ids whose counts every task holds; rarer ones are joined.
 COMMON_PAIRS = 500_000
@@ -31,7 +31,7 @@ COUNTED_LINKS = 1_000_000
 ID_BITS = 32
 
 PIECES = (
-    "text_at long, row_id long, a_ids array<int>, b_ids array<int>, a_open boolean, b_open boolean, lead int, "
+    "text_at long, row_id long, a_ids binary, b_ids binary, a_open boolean, b_open boolean, lead int, "
     "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 )
 
@@ -43,6 +43,11 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(0x100 + n): b for n, b in enumerate(hidden)}
 
 
+def id_type(vocabulary: np.ndarray) -> str:
+    """The smallest type that holds the ids of a vocabulary."""
+    return "<u2" if len(vocabulary) <= 1 << 16 else "<u4"
+
+
 class TokenizerPair:
     """Both tokenizers, with the bytes of each of their tokens.
 
@@ -113,7 +118,7 @@ class GroupDigest:
 def aligned_pieces(docs: DataFrame, byte_level: str, pieces: bytes, id_col: str = "doc_id", text_col: str = "text", piece_ends: int = PIECE_ENDS) -> DataFrame:
     """Every text's tokens in pieces of about ``piece_ends`` merged ends.
 
-    A piece has the ids of the tokens that end in it, and where ``a_open`` or ``b_open`` says so
+    A piece has the ids of the tokens that end in it, as packed integers, and where ``a_open`` or ``b_open`` says so
     the next one, which it overlaps. ``lead`` tells by how many bytes its first ``a`` token begins
     after its first ``b`` token. The text's last piece carries its digest of groups.
     """
@@ -126,7 +131,7 @@ def aligned_pieces(docs: DataFrame, byte_level: str, pieces: bytes, id_col: str
         def cut(text_at: int, row_id: int | None, raw: bytes, ids: tuple[list[int], list[int]]) -> Iterator[tuple]:
             same = raw and b"".join(map(pair.a_bytes.__getitem__, ids[0])) == b" " + raw == b"".join(map(pair.b_bytes.__getitem__, ids[1]))
             if not same:
-                yield text_at, row_id, [], [], False, False, 0, 0, 0, 0, 0, ""
+                yield text_at, row_id, b"", b"", False, False, 0, 0, 0, 0, 0, ""
                 return
             a, b = (np.array(side, np.int64) for side in ids)
             a_ends, b_ends = np.cumsum(a_sizes[a]), np.cumsum(b_sizes[b])
@@ -138,7 +143,7 @@ def aligned_pieces(docs: DataFrame, byte_level: str, pieces: bytes, id_col: str
                 n_groups = groups.n_groups - seen
                 last = i2 == len(a) and j2 == len(b)
                 yield (
-                    text_at, row_id, a[i : i2 + 1].astype(np.int32), b[j : j2 + 1].astype(np.int32), i2 < len(a), j2 < len(b), int(lead),
+                    text_at, row_id, a[i : i2 + 1].astype(id_type(a_sizes)).tobytes(), b[j : j2 + 1].astype(id_type(b_sizes)).tobytes(), i2 < len(a), j2 < len(b), int(lead),
                     i2 - i, j2 - j, n_groups, i2 - i + j2 - j - n_groups, groups.digest.hexdigest() if last else None,
                 )
                 i, j, seen = i2, j2, groups.n_groups
@@ -146,7 +151,7 @@ def aligned_pieces(docs: DataFrame, byte_level: str, pieces: bytes, id_col: str
                     break
 
         schema = pa.schema([
-            ("text_at", pa.int64()), ("row_id", pa.int64()), ("a_ids", pa.list_(pa.int32())), ("b_ids", pa.list_(pa.int32())),
+            ("text_at", pa.int64()), ("row_id", pa.int64()), ("a_ids", pa.binary()), ("b_ids", pa.binary()),
             ("a_open", pa.bool_()), ("b_open", pa.bool_()), ("lead", pa.int32()), ("n_a", pa.int64()), ("n_b", pa.int64()),
             ("n_groups", pa.int64()), ("n_links", pa.int64()), ("groups_sha256", pa.string()),
         ])
@@ -174,9 +179,9 @@ def links_of(pieces: pa.RecordBatch, a_sizes: np.ndarray, b_sizes: np.ndarray) -
     """
     ids, ends, closed = [], [], []
     for side, sizes in (("a", a_sizes), ("b", b_sizes)):
-        column = pieces[f"{side}_ids"]
-        lengths = np.diff(column.offsets.to_numpy())
-        flat = column.flatten().to_numpy()
+        packed, kind = pieces[f"{side}_ids"].to_pylist(), id_type(sizes)
+        lengths = np.array([len(ids) for ids in packed], np.int64) // np.dtype(kind).itemsize
+        flat = np.frombuffer(b"".join(packed), kind)
         last = np.cumsum(lengths)
         total = np.concatenate([[0], np.cumsum(sizes[flat])])
         # Ends of different rows are far apart.
@@ -184,7 +189,7 @@ def links_of(pieces: pa.RecordBatch, a_sizes: np.ndarray, b_sizes: np.ndarray) -
         if side == "a":
             base += pieces["lead"].to_numpy()
         is_closed = np.ones(len(flat), bool)
-        is_closed[last[pieces[f"{side}_open"].to_numpy(zero_copy_only=False)] - 1] = False
+        is_closed[last[np.array(pieces[f"{side}_open"].to_pylist(), bool)] - 1] = False
         ids.append(flat.astype(np.int64))
         ends.append(total[1:] + np.repeat(base, lengths))
         closed.append(is_closed)
