@@ -1,19 +1,18 @@
 """Protection status replayed day by day over a period.
 
-Rather than rerunning the status once per day, each application date of a cell is
-valid from that date until the cell's next application date; exploding that validity
-range over the replayed days yields exactly one row per day and cell, so the work is
-proportional to the output. Rain comes from the same prefix sums as the status.
+Rather than rerunning the status once per day, each application of a cell holds from its date
+until the cell's next one. Thresholds belong to these ranges; only at the end are the ranges
+exploded into days, so the work is proportional to the output. Rain comes from the same prefix
+sums as the status.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sprayguard.functions import season_of
 from sprayguard.operators.overview import METRICS, metric_level
 from sprayguard.operators.rain import range_totals
 from sprayguard.operators.status import CELL, with_thresholds
@@ -23,17 +22,73 @@ from sprayguard.settings import Settings, season_for_month
 from sprayguard.sources.io import materialize
 
 
-def seasons_between(first_day: dt.date, last_day: dt.date) -> list[str]:
-    months = {(first_day.year, first_day.month)}
-    d = first_day
-    while d <= last_day:
-        months.add((d.year, d.month))
-        d = (d.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
-    return sorted({season_for_month(m) for _, m in months})
+def season_spans(settings: Settings) -> list[tuple[str, dt.date, dt.date]]:
+    """The replayed period in stretches with one season of the interval catalog each."""
+    first, last_day = settings.timeline_days
+    spans = []
+    while first <= last_day:
+        last = min(dt.date(first.year, 6, 30) if first.month <= 6 else dt.date(first.year, 12, 31), last_day)
+        spans.append((settings.season or season_for_month(first.month), first, last))
+        first = last + dt.timedelta(days=1)
+    return spans
+
+
+def governing_days(
+    applied: DataFrame,
+    rain_lookup: DataFrame,
+    intervals_by_season: dict[str, DataFrame],
+    settings: Settings,
+    snapshot: tuple[str, ...] = (),
+) -> DataFrame:
+    """One row per replayed day and cell with a treatment by then: the governing one, with thresholds.
+
+    ``applied`` has the cell columns, ``product`` and ``treated_on``. With ``snapshot`` columns,
+    every snapshot is replayed by itself, from its ``valid_from`` to its ``valid_to`` day.
+    """
+    rows = None
+    for season, first, last in season_spans(settings):
+        span = with_thresholds(applied.where(F.col("treated_on") <= F.lit(last)), rain_lookup, intervals_by_season[season], settings)
+        span = span.withColumns({"span_first": F.lit(first), "span_last": F.lit(last)})
+        rows = span if rows is None else rows.unionByName(span)
+    latest_first = Window.partitionBy(*snapshot, *CELL, "span_first").orderBy(
+        F.col("treated_on").desc(), F.col("rain_max").desc(), F.col("days_max").desc(), F.col("product").asc()
+    )
+    # The first row of a date governs it; the row before that one has the next later date.
+    rows = rows.withColumn("later", F.lag("treated_on").over(latest_first)).where("later IS NULL OR later <> treated_on")
+    starts, ends = ["treated_on", "span_first"], [F.date_sub("later", 1), "span_last"]
+    if snapshot:
+        starts, ends = [*starts, "valid_from"], [*ends, "valid_to"]
+    rows = rows.withColumns({"from_day": F.greatest(*starts), "to_day": F.least(*ends)}).where("from_day <= to_day")
+    return rows.select(
+        *snapshot, *CELL, "product", "treated_on", "days_min", "days_max", "rain_min", "rain_max",
+        F.explode(F.sequence("from_day", "to_day")).alias("day"),
+    )
+
+
+def day_ranges(cells: DataFrame, cut: int) -> DataFrame:
+    """The stretches of rain that cells need: from each treatment's midnight to the day's reporting time."""
+    return cells.where(F.col("station_id").isNotNull()).select(
+        "station_id", F.col("treated_on").alias("lo_day"), F.lit(0).alias("lo_part"),
+        F.col("day").alias("hi_day"), F.lit(1 if cut else 0).alias("hi_part"),
+    ).distinct()
+
+
+def with_daily_values(cells: DataFrame, totals: DataFrame, snapshot: tuple[str, ...] = ()) -> DataFrame:
+    """``cells`` with ``days_since`` and ``rain_since`` as the status has them on each day.
+
+    ``totals`` has ``rain`` and ``n_any`` by station, ``lo_day`` and ``hi_day``. A farm's earliest
+    treatment has the longest stretch, so the most readings tell whether the farm has any.
+    """
+    totals = totals.select(*snapshot, "station_id", F.col("lo_day").alias("treated_on"), F.col("hi_day").alias("day"), "rain", "n_any")
+    firsts = cells.groupBy(*snapshot, "farm_id", "station_id", "day").agg(F.min("treated_on").alias("treated_on"))
+    keys = [*snapshot, "station_id", "treated_on", "day"]
+    farm_data = firsts.join(totals, keys).select(*snapshot, "farm_id", "day", (F.col("n_any") > 0).alias("has_data"))
+    rain = F.when(F.col("has_data"), F.coalesce(F.col("rain"), F.lit(0).cast(RAIN_DECIMAL))).cast(RAIN_DECIMAL)
+    joined = cells.join(totals.drop("n_any"), keys, "left").join(farm_data, [*snapshot, "farm_id", "day"], "left")
+    return joined.withColumns({"rain_since": rain, "days_since": F.datediff("day", "treated_on")})
 
 
 def status_timeline(
-    spark: SparkSession,
     treatments: DataFrame,
     rain_lookup: DataFrame,
     intervals_by_season: dict[str, DataFrame],
@@ -42,61 +97,15 @@ def status_timeline(
     settings: Settings,
 ) -> DataFrame:
     """One row per replayed day and cell with a treatment by then: product, date, levels."""
-    first_day, last_day = settings.timeline_days
     cut = settings.timeline_hour * 3600
-    # Written once: both the threshold pick and the validity ranges read it, and the log
-    # is parsed a single time.
-    applied = materialize(
-        tracked(usable(treatments), settings).select(*CELL, "product", "treated_on").distinct(), "timeline_applications"
-    )
-    best = None
-    for season, intervals in intervals_by_season.items():
-        rows = with_thresholds(applied, rain_lookup, intervals, settings).withColumn("season", F.lit(season))
-        best = rows if best is None else best.unionByName(rows)
-    pick = Window.partitionBy(*CELL, "treated_on", "season").orderBy(
-        F.col("rain_max").desc(), F.col("days_max").desc(), F.col("product").asc()
-    )
-    best = best.withColumn("rank", F.row_number().over(pick)).where("rank = 1").drop("rank")
-    dates = applied.select(*CELL, "treated_on").distinct()
-    following = Window.partitionBy(*CELL).orderBy("treated_on")
-    valid = dates.withColumn("until", F.date_sub(F.lead("treated_on").over(following), 1))
-    span_start = F.greatest(F.col("treated_on"), F.lit(first_day))
-    span_end = F.least(F.coalesce(F.col("until"), F.lit(last_day)), F.lit(last_day))
-    days = valid.where(span_start <= span_end).select(
-        *CELL, "treated_on", F.explode(F.sequence(span_start, span_end)).alias("day")
-    )
-    season = F.lit(settings.season) if settings.season else season_of(F.col("day"))
-    cells = days.withColumn("season", season).join(best, [*CELL, "treated_on", "season"])
+    applied = tracked(usable(treatments), settings).select(*CELL, "product", "treated_on").distinct()
+    if len(intervals_by_season) > 1:  # read once for each season
+        applied = materialize(applied, "timeline_applications")
+    cells = governing_days(applied, rain_lookup, intervals_by_season, settings)
     cells = materialize(cells.join(farms.select("farm_id", "station_id"), "farm_id", "left"), "timeline_cells")
-    hi_part = F.lit(1 if cut else 0)
-    ranges = cells.where(F.col("station_id").isNotNull()).select(
-        "station_id", F.col("treated_on").alias("lo_day"), F.lit(0).alias("lo_part"),
-        F.col("day").alias("hi_day"), hi_part.alias("hi_part"),
-    ).distinct()
-    farm_first = cells.groupBy("farm_id", "station_id", "day").agg(F.min("treated_on").alias("first_day"))
-    coverage = farm_first.where(F.col("station_id").isNotNull()).select(
-        "station_id", F.col("first_day").alias("lo_day"), F.lit(0).alias("lo_part"),
-        F.col("day").alias("hi_day"), hi_part.alias("hi_part"),
-    ).distinct()
-    totals = materialize(range_totals(series, ranges.unionByName(coverage).distinct(), cut), "timeline_rain")
-    rain = totals.select(
-        "station_id", F.col("lo_day").alias("treated_on"), F.col("hi_day").alias("day"), "rain"
-    )
-    has_data = totals.select(
-        "station_id", F.col("lo_day").alias("first_day"), F.col("hi_day").alias("day"), (F.col("n_any") > 0).alias("has_data")
-    )
-    farm_data = farm_first.join(has_data, ["station_id", "first_day", "day"], "left").select("farm_id", "day", "has_data")
-    replay = (
-        cells.join(rain, ["station_id", "treated_on", "day"], "left")
-        .join(farm_data, ["farm_id", "day"], "left")
-        .withColumn(
-            "rain_since",
-            F.when(F.col("has_data"), F.coalesce(F.col("rain"), F.lit(0).cast(RAIN_DECIMAL))).cast(RAIN_DECIMAL),
-        )
-        .withColumn("days_since", F.datediff(F.col("day"), F.col("treated_on")))
-    )
+    totals = materialize(range_totals(series, day_ranges(cells, cut), cut), "timeline_rain")
     days_metric, rain_metric = METRICS
-    return replay.select(
+    return with_daily_values(cells, totals).select(
         "day",
         *CELL,
         "product",

@@ -49,12 +49,17 @@ def parse_log_rows(rows: DataFrame, settings: Settings) -> DataFrame:
 
 
 def treatment_rows(spray_log: DataFrame, export_files: DataFrame, settings: Settings) -> DataFrame:
-    """One row per treatment and reason of the current exports, dated in the year.
+    """One row per treatment and reason of the current exports, dated in the year."""
+    return dated_rows(current_log_rows(spray_log, export_files, settings.year), settings)
+
+
+def dated_rows(log_rows: DataFrame, settings: Settings) -> DataFrame:
+    """One row per treatment and reason of the given log rows, dated in the year.
 
     Reasons are split on exactly ', ' without trimming; a missing reason keeps its row
     with a NULL reason. Case and spaces are kept, and exact repeats stay.
     """
-    parsed = parse_log_rows(current_log_rows(spray_log, export_files, settings.year), settings)
+    parsed = parse_log_rows(log_rows, settings)
     dated = parsed.where(parsed_in_year(F.col("datum"), F.col("treated_on"), settings.year))
     return dated.select(
         "farm_id",

@@ -288,16 +288,31 @@ def protection_reports(spark: SparkSession, base_dir: str, settings: Settings |
     return write_table(reports, "protection_reports")
 
 
+def _season_intervals(plan: ProtectionPlan) -> dict[str, DataFrame]:
+    from sprayguard.operators.timeline import season_spans
+
+    return {season: plan.intervals_for(season) for season, _, _ in season_spans(plan.settings)}
+
+
 def status_timeline(spark: SparkSession, base_dir: str, settings: Settings | None = None) -> DataFrame:
     """The status replayed for every day of the configured period, with levels per day."""
-    from sprayguard.operators.timeline import seasons_between
     from sprayguard.operators.timeline import status_timeline as replay
 
     plan = _plan(spark, base_dir, settings)
-    s = plan.settings
-    seasons = [s.season] if s.season else seasons_between(*s.timeline_days)
-    intervals = {season: plan.intervals_for(season) for season in seasons}
-    return replay(spark, plan.treatments, plan.rain_lookup, intervals, plan.tables.farm_stations(), plan.season_series, s)
+    farms = plan.tables.farm_stations()
+    return replay(plan.treatments, plan.rain_lookup, _season_intervals(plan), farms, plan.season_series, plan.settings)
+
+
+def report_hindsight(spark: SparkSession, base_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Traffic lights of past reports that late treatments or rain readings have since changed."""
+    from sprayguard.operators.hindsight import report_hindsight as compare
+
+    plan = _plan(spark, base_dir, settings)
+    t = plan.tables
+    return compare(
+        t.spray_log(), t.export_files(), plan.season_readings, plan.season_series, t.farm_stations(),
+        plan.rain_lookup, _season_intervals(plan), plan.settings,
+    )
 
 
 # Streams

@@ -74,15 +74,20 @@ class ProtectionPlan:
         return weather.weather_series(self.tables.rain_readings())
 
     @cached_property
-    def season_series(self) -> DataFrame:
-        """The cleaned series from the start of the status year on.
+    def season_readings(self) -> DataFrame:
+        """Deliveries of readings from the start of the status year on.
 
         Every rain range of the status, the replay and the exposure starts at a treatment
         date in that year, so earlier readings are never needed. The bound is on the
         grouping key, so Catalyst pushes it into the scan and older files are skipped.
         """
         start = naive_timestamp(dt.datetime(self.settings.year, 1, 1))
-        return weather.weather_series(self.tables.rain_readings().where(F.col("ts") >= start))
+        return self.tables.rain_readings().where(F.col("ts") >= start)
+
+    @cached_property
+    def season_series(self) -> DataFrame:
+        """The cleaned series from the start of the status year on."""
+        return weather.weather_series(self.season_readings)
 
     @cached_property
     def demand(self) -> DataFrame:
