@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sprayguard.operators.overview import METRICS, metric_level
-from sprayguard.operators.rain import range_totals
+from sprayguard.operators.rain import changes_from, range_totals
 from sprayguard.operators.status import CELL
 from sprayguard.operators.timeline import day_ranges, governing_days, with_daily_values
 from sprayguard.operators.treatments import dated_rows, tracked, usable
-from sprayguard.operators.weather import RAIN_DECIMAL, rain_decimal
+from sprayguard.operators.weather import RAIN_DECIMAL, delivery_changes
 from sprayguard.settings import Settings
 from sprayguard.sources.exports import complete_exports
 from sprayguard.sources.io import materialize
@@ -56,25 +56,14 @@ def missing_rain(readings: DataFrame, ranges: DataFrame, settings: Settings) ->
     between the reading's time and its own arrival.
     """
     first_day, last_day = (F.lit(day) for day in settings.timeline_days)
-    in_turn = Window.partitionBy("station_id", "ts").orderBy("received_at")
-    value = F.coalesce(rain_decimal(F.col("rain_mm")), F.lit(0).cast(RAIN_DECIMAL))
-    deliveries = readings.groupBy("station_id", "ts", "received_at").agg(F.max("rain_mm").alias("rain_mm")).select(
-        "station_id", "ts", "received_at",
-        (value - F.coalesce(F.lag(value).over(in_turn), F.lit(0))).cast(RAIN_DECIMAL).alias("rain"),
-        F.lag("ts").over(in_turn).isNull().cast("long").alias("n_any"),
-    )
     hour = settings.timeline_hour
     missed_from = F.greatest(_first_report_after("ts", hour, or_at=False), first_day)
     missed_to = F.least(F.date_sub(_first_report_after("received_at", hour, or_at=True), 1), last_day)
-    missed = deliveries.withColumns({"missed_from": missed_from, "missed_to": missed_to}).where("missed_from <= missed_to")
+    missed = delivery_changes(readings).withColumns({"missed_from": missed_from, "missed_to": missed_to}).where("missed_from <= missed_to")
     missed = missed.select("station_id", F.to_date("ts").alias("lo_day"), "rain", "n_any", F.explode(F.sequence("missed_from", "missed_to")).alias("hi_day"))
     missed = missed.groupBy("station_id", "hi_day", "lo_day").agg(F.sum("rain").alias("rain"), F.sum("n_any").alias("n_any"))
-    asked = ranges.withColumns({"rain": F.lit(0).cast(RAIN_DECIMAL), "n_any": F.lit(0).cast("long"), "asked": F.lit(True)})
-    # A day's stretches all end at the same time, so each holds what is missing from its first day on.
-    onward = Window.partitionBy("station_id", "hi_day").orderBy(F.desc("lo_day"))
-    rows = asked.unionByName(missed, allowMissingColumns=True)
-    rows = rows.withColumns({"rain": F.sum("rain").over(onward), "n_any": F.sum("n_any").over(onward)})
-    return rows.where("asked").select(*ranges.columns, F.col("rain").alias("missing_rain"), F.col("n_any").alias("n_missing"))
+    # A day's stretches all end at the same time, so each lacks what is missing from its first day on.
+    return changes_from(ranges, missed, ["station_id", "hi_day"])
 
 
 def report_hindsight(
@@ -104,7 +93,7 @@ def report_hindsight(
     missing = missing_rain(readings, totals.select("station_id", "lo_day", "hi_day", F.col("rain").alias("known"), F.col("n_any").alias("n_known")), settings)
     then = missing.select(
         F.lit("then").alias("view"), "station_id", "lo_day", "hi_day",
-        (F.col("known") - F.col("missing_rain")).cast(RAIN_DECIMAL).alias("rain"), (F.col("n_known") - F.col("n_missing")).alias("n_any"),
+        (F.col("known") - F.col("rain")).cast(RAIN_DECIMAL).alias("rain"), (F.col("n_known") - F.col("n_any")).alias("n_any"),
     )
     now = totals.select(F.lit("now").alias("view"), "station_id", "lo_day", "hi_day", "rain", "n_any")
     values = with_daily_values(cells, materialize(then.unionByName(now), "hindsight_totals"), views)

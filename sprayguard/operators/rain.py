@@ -118,6 +118,19 @@ def range_totals(series: DataFrame, ranges: DataFrame, cut_seconds: int | decima
     )
 
 
+def changes_from(asked: DataFrame, changes: DataFrame, by: list[str]) -> DataFrame:
+    """``asked`` with the sums of ``rain`` and ``n_any`` over the changes from ``lo_day`` on, within ``by``.
+
+    ``changes`` has at most a row for each day within ``by``. One running sum answers all
+    rows of ``asked``, without a range join.
+    """
+    zero = {"rain": F.lit(0).cast(RAIN_DECIMAL), "n_any": F.lit(0).cast("long"), "asked": F.lit(True)}
+    onward = Window.partitionBy(*by).orderBy(F.desc("lo_day"))
+    rows = asked.withColumns(zero).unionByName(changes, allowMissingColumns=True)
+    rows = rows.withColumns({"rain": F.sum("rain").over(onward).cast(RAIN_DECIMAL), "n_any": F.sum("n_any").over(onward)})
+    return rows.where("asked").drop("asked")
+
+
 def until_as_of(day_col: str, as_of: dt.datetime):
     """Range columns from midnight of ``day_col`` up to ``as_of``."""
     hi_day, hi_part = instant_bound(as_of, time_of_day_seconds(as_of))

@@ -45,20 +45,22 @@ def with_thresholds(rows: DataFrame, rain_lookup: DataFrame, intervals: DataFram
     )
 
 
-def governing_treatment(last: DataFrame, rain_lookup: DataFrame, intervals: DataFrame, settings: Settings) -> DataFrame:
-    """Per cell, the treatment that currently protects the crop.
+def governing_treatment(
+    last: DataFrame, rain_lookup: DataFrame, intervals: DataFrame, settings: Settings, snapshot: tuple[str, ...] = ()
+) -> DataFrame:
+    """Per cell, and per value of the ``snapshot`` columns, the treatment that currently protects the crop.
 
     Latest date first, then the highest rain and interval maxima after defaults, then the
     smallest product name. ``row_number() == 1`` lets Spark cut each window group early.
     """
     rows = with_thresholds(last, rain_lookup, intervals, settings)
-    order = Window.partitionBy(*CELL).orderBy(
+    order = Window.partitionBy(*snapshot, *CELL).orderBy(
         F.col("treated_on").desc(), F.col("rain_max").desc(), F.col("days_max").desc(), F.col("product").asc()
     )
     return (
         rows.withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") == 1)
-        .select(*CELL, "product", "treated_on", "days_min", "days_max", "rain_min", "rain_max")
+        .select(*snapshot, *CELL, "product", "treated_on", "days_min", "days_max", "rain_min", "rain_max")
     )
 
 

@@ -47,6 +47,23 @@ def weather_series(rain_readings: DataFrame) -> DataFrame:
     )
 
 
+def delivery_changes(rain_readings: DataFrame) -> DataFrame:
+    """What each delivery changed in the cleaned series: ``rain`` to add, and 1 in ``n_any`` for a new reading.
+
+    Summed over the deliveries up to any time, these give the series as it was known then.
+    """
+    in_turn = Window.partitionBy("station_id", "ts").orderBy("received_at")
+    value = F.coalesce(rain_decimal(F.col("rain_mm")), F.lit(0).cast(RAIN_DECIMAL))
+    deliveries = rain_readings.groupBy("station_id", "ts", "received_at").agg(F.max("rain_mm").alias("rain_mm"))
+    return deliveries.select(
+        "station_id",
+        "ts",
+        "received_at",
+        (value - F.coalesce(F.lag(value).over(in_turn), F.lit(0))).cast(RAIN_DECIMAL).alias("rain"),
+        F.lag("ts").over(in_turn).isNull().cast("long").alias("n_any"),
+    )
+
+
 def daily_rain(series: DataFrame) -> DataFrame:
     """Daily rain per station: decimal sum of the values, NULL if every value is missing."""
     return series.groupBy("station_id", F.to_date("ts").alias("day")).agg(

@@ -315,6 +315,18 @@ def report_hindsight(spark: SparkSession, base_dir: str, settings: Settings | No
     )
 
 
+def status_incremental_refresh_changes(spark: SparkSession, base_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Per day, the farms whose status a refresh with that day's arrivals changed, written as an audit table."""
+    from sprayguard.operators.refresh_history import refresh_changes
+
+    plan = _plan(spark, base_dir, settings)
+    t = plan.tables
+    changes = refresh_changes(
+        t.spray_log(), t.export_files(), plan.season_readings, t.farm_stations(), plan.rain_lookup, plan.intervals, plan.settings
+    )
+    return write_table(changes, "status_changes")
+
+
 # Streams
 
 
