@@ -49,26 +49,32 @@ def range_totals(series: DataFrame, ranges: DataFrame, cut_seconds: int | decima
     none), ``n_values`` (readings with a value) and ``n_any`` (readings, NULL ones too).
     An empty or reversed range gives 0 readings.
     """
+    bounds = ranges.groupBy("station_id").agg(F.min("lo_day").alias("first_day"), F.max("hi_day").alias("last_day"))
+    start = F.col("first_day").cast("timestamp_ntz")
+    stop = F.date_add("last_day", 1).cast("timestamp_ntz")
+    in_span = series.join(bounds, "station_id").where((F.col("ts") >= start) & (F.col("ts") < stop))
+    return bucket_totals(reading_buckets(in_span, cut_seconds), ranges)
+
+
+def reading_buckets(series: DataFrame, cut_seconds: int | decimal.Decimal) -> DataFrame:
+    """The bucket of every reading, with its ``rain`` and what it counts for."""
+    return series.select(
+        "station_id",
+        F.to_date("ts").alias("day"),
+        bucket_part(F.col("ts"), cut_seconds).alias("part"),
+        rain_decimal(F.col("rain_mm")).alias("rain"),
+        F.col("rain_mm").isNotNull().cast("long").alias("n_values"),
+        F.lit(1).cast("long").alias("n_any"),
+    )
+
+
+def bucket_totals(readings: DataFrame, ranges: DataFrame) -> DataFrame:
+    """As ``range_totals``, from buckets: ``station_id, day, part, rain, n_values, n_any``, one or more rows each."""
     ends = F.array(
         F.struct(F.col("lo_day").alias("day"), F.col("lo_part").alias("part")),
         F.struct(F.col("hi_day").alias("day"), F.col("hi_part").alias("part")),
     )
     points = ranges.select("station_id", F.inline(ends)).distinct()
-    bounds = points.groupBy("station_id").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-    start = F.col("first_day").cast("timestamp_ntz")
-    stop = F.date_add("last_day", 1).cast("timestamp_ntz")
-    readings = (
-        series.join(bounds, "station_id")
-        .where((F.col("ts") >= start) & (F.col("ts") < stop))
-        .select(
-            "station_id",
-            F.to_date("ts").alias("day"),
-            bucket_part(F.col("ts"), cut_seconds).alias("part"),
-            rain_decimal(F.col("rain_mm")).alias("rain"),
-            F.col("rain_mm").isNotNull().cast("long").alias("n_values"),
-            F.lit(1).cast("long").alias("n_any"),
-        )
-    )
     zero = [F.lit(0).cast(RAIN_DECIMAL).alias("rain"), F.lit(0).cast("long").alias("n_values"), F.lit(0).cast("long").alias("n_any")]
     points = points.select("station_id", "day", "part", *zero)
     buckets = (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sprayguard.functions import days_between, naive_timestamp
 from sprayguard.operators.catalogs import bounded_broadcast
-from sprayguard.operators.rain import instant_bound, range_totals, time_of_day_seconds, until_as_of
+from sprayguard.operators.rain import bucket_totals, instant_bound, range_totals, time_of_day_seconds, until_as_of
 from sprayguard.operators.treatments import tracked, usable
 from sprayguard.operators.weather import RAIN_DECIMAL
 from sprayguard.settings import Settings
@@ -123,9 +123,13 @@ def rain_since(series: DataFrame, demand: DataFrame, settings: Settings) -> Data
     )
 
 
-def protection_status(governing: DataFrame, farms: DataFrame, series: DataFrame, settings: Settings) -> DataFrame:
+def protection_status(
+    governing: DataFrame, farms: DataFrame, series: DataFrame | None, settings: Settings, buckets: DataFrame | None = None
+) -> DataFrame:
     """Governing treatments with days and rain since them.
 
+    Rain comes from the cleaned ``series``, or from ``buckets`` that end at the reporting time of day.
+
     Rain is NULL when the farm has no station, or when its station has no reading from
     the farm's own earliest governing date up to as_of; so farms sharing a station never
     affect each other. Otherwise it is the sum since the treatment, 0 if nothing fell.
@@ -135,9 +139,9 @@ def protection_status(governing: DataFrame, farms: DataFrame, series: DataFrame,
     farm_first = cells.groupBy("farm_id", "station_id").agg(F.min("treated_on").alias("first_day"))
     starts = cells.where(F.col("station_id").isNotNull()).select("station_id", "treated_on").distinct()
     ranges = starts.select("station_id", "treated_on", *until_as_of("treated_on", settings.as_of))
-    totals = range_totals(series, ranges, time_of_day_seconds(settings.as_of)).select(
-        "station_id", "treated_on", "rain", "n_any"
-    )
+    cut = time_of_day_seconds(settings.as_of)
+    totals = range_totals(series, ranges, cut) if buckets is None else bucket_totals(buckets, ranges)
+    totals = totals.select("station_id", "treated_on", "rain", "n_any")
     farm_data = farm_first.join(
         totals.select("station_id", F.col("treated_on").alias("first_day"), F.col("n_any").alias("farm_any")),
         ["station_id", "first_day"],

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ def write_table(df: DataFrame, name: str, path: str | None = None, partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    return spark.read.parquet(target)
+    # A partitioned write of no rows leaves no file that would tell the schema.
+    return spark.read.schema(df.schema).parquet(target)
 
 
 def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
@@ -50,6 +52,9 @@ class BatchLog:
     Every attempt writes to a folder of its own. A batch counts from the moment its record names
     one finished attempt; readers see only what records name. A crash at any point leaves at
     most a folder that nobody reads, and a replayed batch changes nothing.
+
+    ``compact`` writes what the batches so far amount to as a snapshot, which counts from the
+    moment of its own record. Readers then open the newest snapshot and the batches after it.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -57,8 +62,15 @@ class BatchLog:
         self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _record(self, batch_id: int) -> str:
-        return f"{self.root}/batches/{batch_id:012d}"
+    def _record(self, batch_id: int, kind: str = "batches") -> str:
+        return f"{self.root}/{kind}/{batch_id:012d}"
+
+    def _recorded(self, kind: str) -> list[int]:
+        """The numbers of all records of a kind, in order."""
+        folder = self._path(f"{self.root}/{kind}")
+        if not self._fs.exists(folder):
+            return []
+        return sorted(int(status.getPath().getName()) for status in self._fs.listStatus(folder))
 
     def has(self, batch_id: int) -> bool:
         return self._fs.exists(self._path(self._record(batch_id)))
@@ -67,24 +79,27 @@ class BatchLog:
         """A new folder for an attempt at a batch."""
         return f"{self.root}/attempts/{uuid.uuid4().hex}"
 
-    def commit(self, batch_id: int, attempt: str) -> bool:
+    def commit(self, batch_id: int, attempt: str, kind: str = "batches") -> bool:
         """Make ``attempt`` the batch's content; False if the batch already has one."""
-        if self.has(batch_id):
+        if self._fs.exists(self._path(self._record(batch_id, kind))):
             return False
         draft = self._path(f"{attempt}.record")
         out = self._fs.create(draft, True)
         out.write(attempt.rsplit("/", 1)[1].encode())
         out.close()
-        self._fs.mkdirs(self._path(f"{self.root}/batches"))
-        return self._fs.rename(draft, self._path(self._record(batch_id)))
+        self._fs.mkdirs(self._path(f"{self.root}/{kind}"))
+        return self._fs.rename(draft, self._path(self._record(batch_id, kind)))
 
     def attempts(self) -> list[str]:
-        """The folders of all committed batches, oldest first."""
-        folder = self._path(f"{self.root}/batches")
-        if not self._fs.exists(folder) or not self._fs.listStatus(folder):
+        """The folders that readers open: the newest snapshot's, if there is one, and those of later batches."""
+        snapshots = self._recorded("snapshots")[-1:]
+        later = [batch for batch in self._recorded("batches") if not snapshots or batch > snapshots[0]]
+        records = [self._record(batch, "snapshots") for batch in snapshots] + [self._record(batch) for batch in later]
+        if not records:
             return []
-        records = self.spark.read.text(f"{self.root}/batches").select("value", "_metadata.file_name").collect()
-        return [f"{self.root}/attempts/{r.value}" for r in sorted(records, key=lambda r: r.file_name)]
+        found = self.spark.read.text(records).select("value", F.col("_metadata.file_path").alias("path")).collect()
+        key = lambda path: path.split("/")[-2:]  # kind and number
+        return [f"{self.root}/attempts/{r.value}" for r in sorted(found, key=lambda r: (key(r.path)[0] != "snapshots", key(r.path)))]
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write ``df`` as a batch, with its number as ``batch_id``, unless the batch is committed."""
@@ -97,3 +112,15 @@ class BatchLog:
         """The rows of all committed batches; None before the first."""
         attempts = self.attempts()
         return self.spark.read.parquet(*attempts) if attempts else None
+
+    def compact(self, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows, after: int = 0) -> None:
+        """Write a snapshot of the rows that ``keep`` leaves, if more than ``after`` folders are open.
+
+        ``keep`` must leave all that readers need, with its ``batch_id``. Nothing is deleted, so a
+        reader that opened the batches before goes on undisturbed.
+        """
+        attempts, batches = self.attempts(), self._recorded("batches")
+        if len(attempts) > max(after, 1):
+            attempt = self.attempt()
+            keep(self.spark.read.parquet(*attempts)).write.parquet(attempt)
+            self.commit(batches[-1], attempt, "snapshots")

@@ -1,86 +1,24 @@
 """Daily rain per station kept current from the reading feed, corrections included.
 
-State per (station, day) holds the chosen delivery of each reading time of that day:
-at most one entry per reading, so state stays bounded per key however many deliveries
-arrive. There is no watermark: a reading that arrives late, however late, or a
-correction, still updates its day.
-
-Each update of a day is appended as a new version of that day's row through the Parquet
-file sink, which commits exactly once per micro-batch; readers take the latest version
-per station and day. Nothing is rewritten in place.
+The stream's state holds the deliveries of each station day, so a reading that arrives late,
+however late, or a correction still updates its day. There is no watermark: a day's state is
+bounded by its deliveries. All of it is built-in aggregation; no Python runs per row.
+
+Each batch appends the days that it changed to a ``BatchLog``, which counts every batch once;
+readers take the latest version of a day. Nothing is rewritten in place.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-from collections.abc import Iterator
-
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from sprayguard.operators.weather import RAIN_DECIMAL, rain_decimal
+from sprayguard.sources.io import BatchLog
 
 READINGS_SCHEMA = "station_id string, ts timestamp_ntz, rain_mm double, received_at timestamp_ntz"
-DAILY_SCHEMA = "station_id string, day date, rain_mm decimal(18,3), n_readings bigint, version bigint"
-# Per reading time of the day: seconds since midnight, delivery time, value; and the
-# number of times the day was emitted.
-STATE_SCHEMA = "seconds array<int>, received array<timestamp_ntz>, value array<double>, version bigint"
-
-_MM = decimal.Decimal("0.001")
-
-# Python workers receive the state function by value, so they need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _newer(a_recv, a_val, b_recv, b_val) -> bool:
-    """Whether delivery a replaces delivery b: later, or as late with a larger value (NULL lowest)."""
-    if a_recv != b_recv:
-        return a_recv > b_recv
-    if a_val is None:
-        return False
-    return b_val is None or a_val > b_val
-
-
-def _value(v):
-    return None if v is None or pd.isna(v) else float(v)
-
-
-def update_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    station_id, day = key
-    chosen: dict[int, tuple] = {}
-    version = 0
-    if state.exists:
-        seconds, received, values, version = state.get
-        for s, r, v in zip(seconds, received, values):
-            chosen[int(s)] = (pd.Timestamp(r), _value(v))
-    for pdf in batches:
-        for ts, recv, val in zip(pdf["ts"], pdf["received_at"], pdf["rain_mm"]):
-            ts, recv, val = pd.Timestamp(ts), pd.Timestamp(recv), _value(val)
-            s = ts.hour * 3600 + ts.minute * 60 + ts.second
-            old = chosen.get(s)
-            if old is None or _newer(recv, val, old[0], old[1]):
-                chosen[s] = (recv, val)
-    keys = sorted(chosen)
-    version += 1
-    state.update(
-        (keys, [chosen[k][0].to_pydatetime() for k in keys], [chosen[k][1] for k in keys], version)
-    )
-    values = [chosen[k][1] for k in keys if chosen[k][1] is not None]
-    total = sum((decimal.Decimal(repr(v)).quantize(_MM, rounding=decimal.ROUND_HALF_UP) for v in values), decimal.Decimal(0))
-    yield pd.DataFrame(
-        {
-            "station_id": [station_id],
-            "day": [day if isinstance(day, dt.date) else pd.Timestamp(day).date()],
-            "rain_mm": [total if values else None],
-            "n_readings": [len(values)],
-            "version": [version],
-        }
-    )
+# Folders that readers of the days open at most.
+OPEN_BATCHES = 20
 
 
 def reading_stream(spark: SparkSession, readings_dir: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -90,32 +28,48 @@ def reading_stream(spark: SparkSession, readings_dir: str, glob: str = "*.parque
     return reader.parquet(readings_dir)
 
 
+def bucket_rain(readings: DataFrame, *bucket: Column) -> DataFrame:
+    """Rain per station and bucket: ``rain`` (0 if nothing is known), ``n_values`` and ``n_any``.
+
+    Of a reading's deliveries the latest counts, and of equally late ones the largest value. Works
+    on streams, where each batch gives the buckets that it changed.
+    """
+    deliveries = F.collect_set(F.struct("ts", "received_at", "rain_mm"))
+    held = readings.groupBy("station_id", *bucket).agg(F.sort_array(deliveries).alias("held"))
+    is_latest = lambda delivery, at: ~delivery["ts"].eqNullSafe(F.get("held", at + 1)["ts"])
+    names = [name for name in held.columns if name != "held"]
+    latest = held.select(*names, F.filter("held", is_latest).alias("latest"))
+    values = latest.select(*names, F.size("latest").cast("long").alias("n_any"), F.filter("latest", lambda d: d["rain_mm"].isNotNull()).alias("values"))
+    total = F.aggregate("values", F.lit(0).cast(RAIN_DECIMAL), lambda so_far, d: (so_far + rain_decimal(d["rain_mm"])).cast(RAIN_DECIMAL))
+    return values.select(*names, total.alias("rain"), F.size("values").cast("long").alias("n_values"), "n_any")
+
+
+def newest_versions(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Of rows with the same keys, the one of the latest batch (one aggregate, combined map-side)."""
+    columns = [name for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch_id").alias("row")).select(*keys, "row.*")
+
+
 def start_daily_rain(readings: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
     """Start the stream that keeps per-day totals; each batch appends the days it changed."""
-    daily = readings.withColumn("day", F.to_date("ts")).groupBy("station_id", "day").applyInPandasWithState(
-        update_day, DAILY_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = (
-        daily.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-    )
+    log, keys = BatchLog(readings.sparkSession, out_path), ["station_id", "day"]
+
+    def append(days: DataFrame, batch_id: int) -> None:
+        if log.has(batch_id):  # written before a crash; running it again only brings the state up to date
+            days.write.format("noop").mode("overwrite").save()
+        log.write(days, batch_id)
+        log.compact(lambda rows: newest_versions(rows, keys), after=OPEN_BATCHES)
+
+    daily = bucket_rain(readings, F.to_date("ts").alias("day"))
+    writer = daily.writeStream.foreachBatch(append).outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def current_daily_rain(spark: SparkSession, out_path: str) -> DataFrame:
-    """The latest version of every station day written so far (one aggregate, combined map-side)."""
-    latest = F.max_by(F.struct("rain_mm", "n_readings"), "version")
-    return (
-        spark.read.parquet(out_path)
-        .groupBy("station_id", "day")
-        .agg(latest.alias("latest"))
-        .select(
-            "station_id",
-            "day",
-            F.col("latest.rain_mm").cast("decimal(18,3)").alias("rain_mm"),
-            F.col("latest.n_readings").cast("bigint").alias("n_readings"),
-        )
-    )
+    """The latest version of every station day written so far; no rows before the first batch."""
+    rows = BatchLog(spark, out_path).read()
+    if rows is None:
+        return spark.createDataFrame([], f"station_id string, day date, rain_mm {RAIN_DECIMAL}, n_readings bigint")
+    rain = F.when(F.col("n_values") > 0, F.col("rain")).cast(RAIN_DECIMAL)
+    return newest_versions(rows, ["station_id", "day"]).select("station_id", "day", rain.alias("rain_mm"), F.col("n_values").alias("n_readings"))
