@@ -1,15 +1,16 @@
 """Keep the status table current as exports land and readings arrive.
 
-One streaming query reads two sources, the landing listing and the reading feed. Each
-micro-batch lands its rows. Farms with a new export get their governing treatments from the
-log anew; these farms and those whose station has new readings get a new status. A batch of
-readings alone never reads the log.
+One streaming query reads two sources, the landing listing and the reading feed. The feed is
+kept as rain per station and day in the stream's state, so a batch brings the totals that its
+readings changed, and no refresh reads old readings again. Farms with a new export get their
+governing treatments from the log anew; these farms and those whose station's rain changed get
+a new status. A batch of readings alone never reads the log.
 
 Governing treatments and status are kept as versions per farm: a batch appends rows of the
-farms it touched and then lists these farms. The current table takes each farm's rows from the
-last batch that lists it, so other farms are never rewritten. Every table is a ``BatchLog``,
-so a replayed batch adds nothing and a restart ends at the same table. Old versions stay until
-an operator compacts the tables.
+farms whose rows differ, lists these farms, and notes in an audit table what changed them. The
+current table takes each farm's rows from the last batch that lists it, so other farms are never
+rewritten. Every table is a ``BatchLog``, so a replayed batch adds nothing and a restart ends at
+the same table. Now and then, what the batches amount to is written as a snapshot.
 """
 
 from __future__ import annotations
@@ -22,15 +23,18 @@ from pyspark.sql import functions as F
 
 from sprayguard.functions import naive_timestamp
 from sprayguard.operators import catalogs, status, treatments
-from sprayguard.operators.weather import weather_series
+from sprayguard.operators.rain import bucket_part, time_of_day_seconds
+from sprayguard.operators.refresh_history import changes_by_farm
 from sprayguard.settings import Settings
-from sprayguard.sources.io import BatchLog
+from sprayguard.sources.io import BatchLog, materialize
 from sprayguard.streaming.ingest import landed_files
-from sprayguard.streaming.rain_daily import reading_stream
+from sprayguard.streaming.rain_daily import bucket_rain, newest_versions, reading_stream
 
-EVENT_COLUMNS = (
-    "kind", "file_id", "farm_id", "path", "size_bytes", "ctime", "station_id", "ts", "rain_mm", "received_at",
-)
+EXPORT_COLUMNS = ("file_id", "farm_id", "path", "size_bytes", "ctime")
+BUCKET = ("station_id", "day", "part")
+RAIN_COLUMNS = (*BUCKET, "rain", "n_values", "n_any")
+# Folders of a table that a refresh opens at most.
+OPEN_BATCHES = 20
 
 
 class StatusRefresh:
@@ -64,15 +68,23 @@ class StatusRefresh:
         return BatchLog(self.spark, os.path.join(self.work, name))
 
     def events(self, listing: DataFrame, readings: DataFrame) -> DataFrame:
-        files = listing.select(F.lit("export").alias("kind"), "file_id", "farm_id", "path", "size_bytes", "ctime")
-        reads = readings.select(F.lit("reading").alias("kind"), "station_id", "ts", "rain_mm", "received_at")
-        return files.unionByName(reads, allowMissingColumns=True).select(*EVENT_COLUMNS)
+        """New exports, and the rain totals that new readings changed.
 
-    def _by_farm(self, name: str) -> DataFrame | None:
-        """Each farm's rows of a versioned table, from the last batch that lists the farm."""
+        Every rain range starts in the year and ends at ``as_of``, so other readings are never needed.
+        """
+        year_start = naive_timestamp(dt.datetime(self.settings.year, 1, 1))
+        readings = readings.where((F.col("ts") >= year_start) & (F.col("ts") < naive_timestamp(self.settings.as_of)))
+        cut = time_of_day_seconds(self.settings.as_of)
+        rain = bucket_rain(readings, F.to_date("ts").alias("day"), bucket_part(F.col("ts"), cut).alias("part"))
+        return listing.select(*EXPORT_COLUMNS).unionByName(rain, allowMissingColumns=True)
+
+    def _by_farm(self, name: str, before: int | None = None) -> DataFrame | None:
+        """Each farm's rows of a versioned table, from the last batch (``before`` another) that lists the farm."""
         farms, rows = self.log(f"{name}_farms").read(), self.log(name).read()
         if farms is None or rows is None:
             return None
+        if before is not None:
+            farms = farms.where(F.col("batch_id") < before)
         latest = farms.groupBy("farm_id").agg(F.max("batch_id").alias("batch_id"))
         return rows.join(latest, ["farm_id", "batch_id"], "left_semi").drop("batch_id")
 
@@ -80,43 +92,71 @@ class StatusRefresh:
         self.log(name).write(rows, batch_id)
         self.log(f"{name}_farms").write(farms, batch_id)
 
+    def _compact(self) -> None:
+        """Snapshots of tables with many batches; a farm's latest rows are all that readers need."""
+        self.log("listing").compact(after=OPEN_BATCHES)
+        self.log("changes").compact(after=OPEN_BATCHES)
+        self.log("rain").compact(lambda rows: newest_versions(rows, list(BUCKET)), after=OPEN_BATCHES)
+        for name in ("governing", "status"):
+            latest = self.log(f"{name}_farms").read().groupBy("farm_id").agg(F.max("batch_id").alias("batch_id"))
+            self.log(name).compact(lambda rows, latest=latest: rows.join(latest, ["farm_id", "batch_id"], "left_semi"), after=OPEN_BATCHES)
+            self.log(f"{name}_farms").compact(lambda _, latest=latest: latest, after=OPEN_BATCHES)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        files = batch.where(F.col("kind") == "export").select("file_id", "farm_id", "path", "size_bytes", "ctime")
-        readings = batch.where(F.col("kind") == "reading").select("station_id", "ts", "rain_mm", "received_at")
+        batch.count()  # the stream's state is only complete once every partition was computed
+        files = batch.where(F.col("file_id").isNotNull()).select(*EXPORT_COLUMNS)
+        rain = batch.where(F.col("file_id").isNull()).select(*RAIN_COLUMNS)
         self.log("listing").write(files, batch_id)
-        self.log("readings").write(readings, batch_id)
+        self.log("rain").write(rain, batch_id)
         exported = files.select("farm_id").distinct()
-        if not exported.isEmpty() or batch_id == 0:
+        if has_exports := not exported.isEmpty() or batch_id == 0:
             self._write_by_farm("governing", self._governing(exported), exported, batch_id)
-        at_stations = self.farms.join(readings.select("station_id").distinct(), "station_id").select("farm_id")
-        touched = exported.union(at_stations).distinct().persist()
-        self._write_by_farm("status", self._status(touched), touched, batch_id)
-        touched.unpersist()
+        if not self.log("changes").has(batch_id):
+            self._replace_status(exported if has_exports else None, rain.select("station_id").distinct(), batch_id)
+        self._compact()
         batch.unpersist()
 
+    def _replace_status(self, exported: DataFrame | None, stations: DataFrame, batch_id: int) -> None:
+        """Write new rows for the farms whose status differs, and why it does."""
+        touched = self.farms.join(stations, "station_id").select("farm_id")
+        touched = materialize((touched if exported is None else touched.union(exported)).distinct(), "touched_farms")
+        new = materialize(self._status(touched), "touched_status")
+        old = self._by_farm("status", before=batch_id)
+        old = new.limit(0) if old is None else old.join(touched, "farm_id", "left_semi")
+        row = F.struct(*(name for name in status.STATUS_COLUMNS if name not in status.CELL))
+        state = lambda rows, *names: rows.select(*status.CELL, *(row.alias(name) for name in names))
+        if exported is None:
+            states = state(old, "old", "exported")
+        else:  # what the exports alone change, with the rain of earlier batches
+            others = old.join(exported, "farm_id", "left_anti")
+            after_exports = self._status(exported, before=batch_id).unionByName(others)
+            states = state(old, "old").unionByName(state(after_exports, "exported"), allowMissingColumns=True)
+        states = states.unionByName(state(new, "new"), allowMissingColumns=True)
+        changes = materialize(changes_by_farm(states), "changed_farms")
+        self._write_by_farm("status", new.join(changes, "farm_id", "left_semi"), changes.select("farm_id"), batch_id)
+        self.log("changes").write(changes, batch_id)
+
     def _governing(self, exported: DataFrame) -> DataFrame:
         """Governing treatments of the given farms, from the newest of all their exports so far."""
         listing = self.log("listing").read().drop("batch_id").join(exported, "farm_id", "left_semi")
-        log = self.log_rows.join(listing.select("file_id", "farm_id"), "file_id")
+        log = self.log_rows.join(listing.select("file_id", "farm_id").distinct(), "file_id")
         last = treatments.last_application(treatments.treatment_rows(log, listing, self.settings), self.settings)
         return status.governing_treatment(last, self.rain_lookup, self.intervals, self.settings)
 
-    def _status(self, touched: DataFrame) -> DataFrame:
-        """The status of the given farms, from their governing treatments and all readings so far."""
+    def _status(self, touched: DataFrame, before: int | None = None) -> DataFrame:
+        """The status of the given farms, from their governing treatments and the rain totals so far."""
         farms = self.farms.join(touched, "farm_id", "left_semi")
         stations = farms.where(F.col("station_id").isNotNull()).select("station_id").distinct()
-        # Every rain range starts in the year and ends at as_of, so older readings are never
-        # needed; the bound is pushed into the scan and skips files of earlier seasons.
-        year_start = naive_timestamp(dt.datetime(self.settings.year, 1, 1))
-        in_span = (F.col("ts") >= year_start) & (F.col("ts") < naive_timestamp(self.settings.as_of))
-        readings = self.log("readings").read().drop("batch_id").where(in_span)
-        series = weather_series(readings.join(stations, "station_id", "left_semi"))
+        versions = self.log("rain").read().join(stations, "station_id", "left_semi")
+        if before is not None:
+            versions = versions.where(F.col("batch_id") < before)
         governing = self._by_farm("governing").join(touched, "farm_id", "left_semi")
-        return status.protection_status(governing, farms, series, self.settings)
+        totals = newest_versions(versions, list(BUCKET)).select(*RAIN_COLUMNS)
+        return status.protection_status(governing, farms, None, self.settings, totals)
 
     def start(self, listing: DataFrame, readings: DataFrame, available_now: bool = True):
-        writer = self.events(listing, readings).writeStream.foreachBatch(self.process).option(
+        writer = self.events(listing, readings).writeStream.foreachBatch(self.process).outputMode("update").option(
             "checkpointLocation", os.path.join(self.work, "checkpoint")
         )
         writer = writer.trigger(availableNow=True) if available_now else writer
@@ -129,6 +169,10 @@ class StatusRefresh:
             raise ValueError("no batch has been processed yet")
         return current.select(*status.STATUS_COLUMNS)
 
+    def changes(self) -> DataFrame:
+        """The audit table: per batch, the farms whose status changed, and whether exports or readings did it."""
+        return self.log("changes").read().select("batch_id", "farm_id", "new_export", "new_readings", "n_changed")
+
 
 def refresh_status(
     spark: SparkSession,

@@ -7,6 +7,7 @@ from builders import SCHEMAS, log_row, ts, write_tables
 from compare import normalised
 from sprayguard.plans import jobs
 from sprayguard.settings import Settings
+from sprayguard.streaming import refresh
 from sprayguard.streaming.refresh import StatusRefresh
 from sprayguard.streaming.ingest import landed_files
 from sprayguard.streaming.rain_daily import reading_stream
@@ -47,19 +48,22 @@ def _write(spark, rows, schema, path):
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def test_two_rounds_equal_status_at_once(spark, tmp_path):
+def test_two_rounds_equal_status_at_once(spark, tmp_path, monkeypatch):
     landing, feed = str(tmp_path / "landing"), str(tmp_path / "feed")
     _write(spark, FILES_1, SCHEMAS["export_files"], os.path.join(landing, "round1"))
     _write(spark, READINGS_1, SCHEMAS["rain_readings"], os.path.join(feed, "round1"))
     static = write_tables(spark, str(tmp_path / "static"), farm_stations=FARMS, spray_log=LOG, **CATALOGS)
     read = lambda name: spark.read.parquet(os.path.join(static, f"{name}.parquet"))
 
+    audit = []
+
     def run():
         job = StatusRefresh(
             spark, str(tmp_path / "work"), read("spray_log").drop("farm_id"), read("farm_stations"),
             read("rainfastness"), read("variety_classes"), read("interval_rules"), AS_OF,
         )
         job.start(landed_files(spark, landing, "*.parquet"), reading_stream(spark, feed, "*.parquet")).awaitTermination()
+        audit.append({(r.batch_id, r.farm_id): tuple(r)[2:] for r in job.changes().collect()})
         return job.status_table()
 
     first = {(r.farm_id, r.reason): r.product for r in run().collect()}
@@ -77,3 +81,11 @@ def test_two_rounds_equal_status_at_once(spark, tmp_path):
         cols, [tuple(r) for r in expected.collect()], cols
     )
     assert run().count() == expected.count()
+    # The first farm got an export and rain, the second rain only; the third has no station.
+    assert audit[0] == {(0, 1): (True, True, 1), (0, 2): (True, True, 1), (0, 3): (True, False, 1)}
+    assert audit[1] == audit[0] | {(1, 1): (True, True, 2), (1, 2): (False, True, 1)}
+    # Later readings that change nothing leave every farm's rows as they are.
+    _write(spark, [READINGS_2[0]], SCHEMAS["rain_readings"], os.path.join(feed, "round3"))
+    monkeypatch.setattr(refresh, "OPEN_BATCHES", 1)
+    assert run().count() == expected.count() and audit[-1] == audit[1]
+    assert run().exceptAll(expected).isEmpty()

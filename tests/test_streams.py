@@ -43,6 +43,9 @@ def test_landed_exports_are_ingested_once(spark, tmp_path):
            SCHEMAS["export_files"], os.path.join(landing, "part2"))
     rows = run()
     assert sorted(r.file_id for r in rows.collect()) == [1, 1, 2, 2, 5, 5]
+    _write(spark, [first[1], (6, 7, "landing/farm_id=7/Behandlungen_2025_e.xlsx", 10, ts("2025-05-05 08:00:00"))],
+           SCHEMAS["export_files"], os.path.join(landing, "relisted"))  # file 2 comes again in a later batch
+    assert sorted(r.file_id for r in run().collect()) == [1, 1, 2, 2, 5, 5]
     listing = rows.select("file_id", F.lit(7).cast("bigint").alias("farm_id"), "path", F.lit(10).cast("bigint").alias("size_bytes"), "ctime").distinct()
     newest = current_exports(listing.where(F.col("file_id") != 5)).first()
     assert newest.file_id == 2
