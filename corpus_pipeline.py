@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprayguard.llm.language_id import fit_language_model, predict_languages
+from sprayguard.llm.language_id import fit_language_model, keep_recognised
 from sprayguard.llm.packing import pack_documents
 from sprayguard.llm.quality_rules import keep_good
 from sprayguard.llm.queries import WORD_TOKENIZER
@@ -27,9 +27,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is recognised with enough certainty."""
-    found = predict_languages(docs, fit_language_model(docs))
-    rejected = found.where(~F.col("accepted")).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+    return keep_recognised(docs, fit_language_model(docs))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -55,9 +55,21 @@ def text_parts(text: Column) -> Column:
     )
 
 
-def _visited(part: Column, template: Template) -> Column:
-    placeholder = F.concat(F.lit("<|"), escaped(part["kind"], template), F.lit("|>"))
-    return F.when(part["kind"] == "text", escaped(part["text"], template)).otherwise(placeholder)
+def flattened(parts: Column, template: Template) -> Column:
+    """The text of a turn: its texts escaped, with a placeholder for any other part.
+
+    Texts side by side are joined before they are escaped, so that no mark can hide in two parts.
+    """
+    plain = lambda state: F.concat(state["done"], escaped(state["open"], template))
+
+    def visit(state: Column, part: Column) -> Column:
+        placeholder = F.concat(F.lit("<|"), escaped(part["kind"], template), F.lit("|>"))
+        longer = F.struct(state["done"].alias("done"), F.concat(state["open"], F.coalesce(part["text"], F.lit(""))).alias("open"))
+        return F.when(part["kind"] == "text", longer).otherwise(F.struct(F.concat(plain(state), placeholder).alias("done"), F.lit("").alias("open")))
+
+    joined = F.aggregate(parts, F.struct(F.lit("").alias("done"), F.lit("").alias("open")), visit, plain)
+    only = parts[0]  # most turns are one text
+    return F.when((F.size(parts) == 1) & (only["kind"] == "text"), escaped(only["text"], template)).otherwise(joined)
 
 
 def _tokens(part: Column, template: Template) -> Column:
@@ -88,7 +100,7 @@ def format_conversations(turns: DataFrame, template: Template = Template()) -> D
         F.struct(
             "turn",
             role.alias("role"),
-            F.array_join(F.transform(parts, lambda p: _visited(p, template)), "").alias("text"),
+            flattened(parts, template).alias("text"),
             attached.alias("attachments"),
         ).alias("said"),
     )

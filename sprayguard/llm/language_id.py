@@ -192,6 +192,18 @@ def predict_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", tex
     return rows.mapInArrow(of_batches, "id long, lang_pred string, score double, accepted boolean")
 
 
+def keep_recognised(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
+    """The rows whose predicted language is accepted, with all their columns; each row is judged by itself."""
+    at = docs.columns.index(text_col)
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = (model.predict(text.as_py()) for text in batch.column(at))
+            yield batch.filter(pa.array([lang != UNKNOWN and score >= model.least_score for lang, score in found], pa.bool_()))
+
+    return docs.mapInArrow(of_batches, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id", remainder: int = 2, parts: int = 4):
     """Rows that a model must not learn from: those whose id's checksum leaves ``remainder``."""
     return F.crc32(F.col(doc_id).cast("string")) % parts == remainder

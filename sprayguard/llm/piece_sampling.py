@@ -18,10 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a space in pieces
-# A unit is a word with the spaces before it. No piece of the supported models reaches beyond
-# one. Longer words are cut, which bounds a lattice; no piece crosses such a cut.
-UNIT = re.compile(r" {0,15}[^ \n]{1,48}| {1,63}|\n")
+# A unit is a word with the spaces before it, however long. No piece of the supported models
+# reaches beyond one.
+UNIT = re.compile(r" *[^ \n]+| +|\n")
+# Units up to this length share one lattice; a longer one gets its own.
 UNIT_LENGTH = 63
+# Places after which a long lattice's forward weights are brought back to a usual size.
+STRETCH = 32
 # Characters whose units are sampled together.
 TOGETHER = 1_000_000
 
@@ -95,6 +98,19 @@ class Sampler:
             self.piece[states[text]], self.weight[states[text]] = i, (rank + 10.0) ** -sharpness
         self.rare = (len(pieces) + 10.0) ** -sharpness
 
+    def _all_lattices(self, units: list[str]) -> tuple[np.ndarray, ...]:
+        """As ``_lattices``, for units of any length; -1 stands for the place before a unit."""
+        short = [n for n, unit in enumerate(units) if len(unit) <= UNIT_LENGTH]
+        groups = [short] * bool(short) + [[n] for n, unit in enumerate(units) if len(unit) > UNIT_LENGTH]
+        last, parts, offset, n_edges = np.empty(len(units), np.int64), [], 0, 0
+        for group in groups:
+            ends, before, ids, shares = self._lattices([units[n] for n in group])
+            size = int(ends[-1]) + 1
+            last[group] = ends + offset
+            parts.append((np.where(before == size, -1, before + offset), ids, shares + offset))
+            offset += size
+        return last, *(np.concatenate(column) for column in zip(*parts, strict=True))
+
     def _lattices(self, units: list[str]) -> tuple[np.ndarray, ...]:
         """All lattices of different units: the place after each character, and the edges by the place they reach.
 
@@ -123,20 +139,23 @@ class Sampler:
         start, length, ids, weight = (np.concatenate(x) for x in zip(*found, strict=True))
         end = start + length - 1
         # Forward filtering, by how far a place is from its unit's start.
-        depth = (end - np.repeat(first, lengths)[end]).astype(np.int16)
+        depth = (end - np.repeat(first, lengths)[end]).astype(np.int32)
         order = np.lexsort((end, depth))
         start, end, ids, weight, depth = start[order], end[order], ids[order], weight[order], depth[order]
         reached = np.ones(len(codes) + 1)  # by place; the last stands for every unit's start
         before = np.where(start == np.repeat(first, lengths)[end], len(codes), start - 1)
-        bounds = np.searchsorted(depth, np.arange(UNIT_LENGTH + 2))
-        for low, high in zip(bounds[:-1], bounds[1:], strict=True):
+        bounds = np.searchsorted(depth, np.arange(int(lengths.max()) + 1))
+        for at, (low, high) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
             if low == high:
                 continue
-            part = weight[low:high] = weight[low:high] * reached[before[low:high]]
+            if at > UNIT_LENGTH and at % STRETCH == 0:  # a long unit, alone: only ratios within reach of a piece matter
+                reached[at - self.longest : at] /= reached[at - self.longest : at].max()
+            part = weight[low:high] * reached[before[low:high]]
             heads = np.flatnonzero(np.r_[True, end[low + 1 : high] != end[low : high - 1]])
             reached[end[low:high][heads]] = np.add.reduceat(part, heads)
+            weight[low:high] = part / reached[end[low:high]]
         order = np.argsort(end, kind="stable")
-        end, before, ids, weight = end[order], before[order], ids[order], weight[order] / reached[end[order]]
+        end, before, ids, weight = end[order], before[order], ids[order], weight[order]
         total = np.cumsum(weight)
         heads = np.flatnonzero(np.r_[True, end[1:] != end[:-1]])
         inside = total - np.repeat((total - weight)[heads], np.diff(np.r_[heads, len(end)]))
@@ -153,21 +172,20 @@ class Sampler:
         if not len(unit):
             yield from (np.zeros(0, np.int32) for _ in texts)
             return
-        last, before, ids, shares = self._lattices(list(known))
+        last, before, ids, shares = self._all_lattices(list(known))
         # Backward sampling of all units at once, each draw a hash of the key, the unit's number
         # in its text and the step.
         number = np.arange(len(unit)) - np.repeat(ends - sizes, sizes)
         seed = _mixed(np.repeat(np.array(keys, np.uint64), sizes) + number.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         at, who, steps = last[unit], np.arange(len(unit)), []
         n_pieces = np.zeros(len(unit), np.int64)
-        outside = int(last[-1]) + 1  # before the first character of a unit
         while len(who):
             draw = (_mixed(seed[who] + np.uint64(len(steps))) >> np.uint64(11)) * 2.0**-53
             edge = np.minimum(np.searchsorted(shares, at + draw, "right"), len(ids) - 1)
             steps.append((who, ids[edge]))
             n_pieces[who] += 1
             at = before[edge]
-            on = at != outside
+            on = at >= 0
             at, who = at[on], who[on]
         place = np.cumsum(n_pieces)
         sampled = np.empty(place[-1], np.int64)

@@ -145,10 +145,12 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPL
     """The rules by falling number of rejections per second of cost, both estimated on a sample.
 
     The order decides how long a cascade takes and which of several failures it names, never
-    which documents it rejects. The sample holds at most ``sample_rows`` rows of the table.
+    which documents it rejects. The sample is the table's first ``sample_rows`` rows; reading them
+    stops as soon as there are enough, so the table's size and partitions don't matter.
     """
-    sample = docs.limit(sample_rows).cache()
-    n = sample.count()
+    rows = docs.take(sample_rows)
+    n, sample = len(rows), docs.sparkSession.createDataFrame(rows, docs.schema).cache()
+    sample.count()
     worth = {}
     for rule in rules if n else ():
         start = time.perf_counter()
@@ -182,11 +184,13 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         n_repeated_lines(F.col("text")).alias("n_dup_lines"),
         n_repeated_words(F.col("words")).alias("n_repeat_words"),
     )
-    rules = order_rules(measured, measured_rules())
+    # What a rule costs shows on texts; here, the measures are there already.
+    order = [rule.name for rule in order_rules(docs.select(F.col(text_col).alias("text")), text_rules(F.coalesce("text", F.lit(""))))]
+    rules = sorted(measured_rules(), key=lambda rule: order.index(rule.name))
     return measured.withColumn("rejected_by", first_failure(rules)).drop("text")
 
 
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents that pass every rule, with all their columns."""
-    rules = order_rules(docs, text_rules(F.coalesce(F.col(text_col), F.lit(""))))
-    return docs.where(first_failure(rules).isNull())
+    rules = text_rules(F.coalesce(F.col(text_col), F.lit("")))
+    return docs.where(first_failure(order_rules(docs.select(text_col), rules)).isNull())

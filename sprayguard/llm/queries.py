@@ -44,11 +44,11 @@ def document_states(docs: DataFrame) -> list[DataFrame]:
     """States of a growing corpus that end with ``docs``: each step inserts, revises and deletes some documents.
 
     Of every 20 documents, each step inserts one, revises one that had half its text, and deletes
-    one that has a negative id. Documents without an id are there from the start.
+    one that has a negative id. Documents without an id are told apart by their texts.
     """
     docs = docs.select("doc_id", "source", "lang", "text")
-    part = F.when(F.col("doc_id").isNotNull(), F.pmod(F.xxhash64("doc_id"), F.lit(20)))
-    is_part = lambda *parts: F.coalesce(part.isin(*parts), F.lit(False))
+    key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64("text"))
+    is_part = lambda *parts: F.pmod(key, F.lit(20)).isin(*parts)
     half = F.expr("left(text, cast(length(text) / 2 as int))")
 
     def before(inserted: list[int], revised: list[int], deleted: list[int]) -> DataFrame:

@@ -62,10 +62,13 @@ def count_batch(docs: DataFrame, log: BatchLog, batch_id: int, tokenizer: str, v
         changes = changes.where("n_docs <> 0")
         changes.write.parquet(f"{attempt}/changes")
         changes = log.spark.read.parquet(f"{attempt}/changes")
-        new_texts = rows.join(changes.where("n_tokens IS NULL").select("doc_id").distinct(), "doc_id", "left_semi")
+        # Ids may be null, so they are compared as such.
+        same = lambda a, b: a["doc_id"].eqNullSafe(b["doc_id"]) & (a["text_hash"] == b["text_hash"])
+        uncounted = changes.where("n_tokens IS NULL").select("doc_id", "text_hash").distinct()
+        new_texts = rows.join(uncounted, same(rows, uncounted), "left_semi")
         tokens = _counted(new_texts, tokenizer).groupBy("doc_id", "text_hash").agg(F.max("n_tokens").alias("found"))
-        signed = changes.join(tokens, ["doc_id", "text_hash"], "left").select(
-            *DOCUMENT, F.coalesce("n_tokens", "found").alias("n_tokens"), "n_docs"
+        signed = changes.join(tokens, same(changes, tokens), "left").select(
+            *(changes[name] for name in DOCUMENT), F.coalesce("n_tokens", "found").alias("n_tokens"), "n_docs"
         )
     else:
         signed = _counted(rows, tokenizer).withColumn("n_docs", F.lit(1).cast("long"))
