@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +33,9 @@ SHAPES = (
     Shape("hex", r"[0-9a-f]+", 0, 24),
 )
 
-# Candidates for the entropy scan: long runs without white space that mix letters and digits.
-CANDIDATE = r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+# Candidates for the entropy scan: long runs of these characters that mix letters and digits.
+SIGNS = digits + ascii_letters + "+/_=-"
+CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 # Bits per character from which a window looks random, by the characters that a candidate uses.
 ENTROPY = (("^[0-9a-fA-F]+$", 3.0), ("^[0-9A-Za-z]+$", 3.7), ("", 3.9))
@@ -91,26 +93,33 @@ def _spans(text: Column, shape: Shape, rank: int) -> Column:
 
 
 def peak_entropy(value: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits per character, of any ``window`` characters in a row.
+    """The highest Shannon entropy, in bits per character, of any ``window`` of the ``SIGNS`` in a row.
 
-    The window slides by one character at a time. Only the counts of the character that leaves
-    and the one that enters change, so the running sum of count * log2(count) is adjusted by
-    these two alone.
+    The window slides by one character at a time and takes the count of each sign along. Only the
+    counts of the character that leaves and the one that enters change, so the running sum of
+    count * log2(count) is adjusted by these two alone, and the time grows with the length.
     """
     term = lambda n: F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0)
-    count = lambda text, char: F.length(text) - F.length(F.replace(text, char, F.lit("")))
+    signs = F.transform(F.split(value, ""), lambda char: F.instr(F.lit(SIGNS), char))
 
-    def slide(s: Column, i: Column) -> Column:
-        leaves, enters = F.substring(value, i - window, F.lit(1)), F.substring(value, i, F.lit(1))
-        before = F.substring(value, F.greatest(i - window, F.lit(1)), F.least(i - 1, F.lit(window)))
-        kept = F.substring(value, F.greatest(i - window + 1, F.lit(1)), F.least(i - 1, F.lit(window - 1)))
-        out, into = count(before, leaves), count(kept, enters)
-        total = s["sum"] + term(into + 1) - term(into) - F.when(i > window, term(out) - term(out - 1)).otherwise(0.0)
-        entropy = F.when(i >= window, F.log2(F.lit(float(window))) - total / window).otherwise(0.0)
-        return F.struct(total.alias("sum"), F.greatest(s["peak"], entropy).alias("peak"))
+    def peak(signs: Column) -> Column:
+        def slide(s: Column, i: Column) -> Column:
+            enters, leaves = F.get(signs, i) - 1, F.coalesce(F.get(signs, i - window), F.lit(0)) - 1
+            out = F.coalesce(F.get(s["counts"], leaves), F.lit(0))
+            into = F.get(s["counts"], enters) - (enters == leaves).cast("int")
+            total = s["sum"] - term(out) + term(out - 1) + term(into + 1) - term(into)
+            counts = F.transform(s["counts"], lambda n, sign: n + (sign == enters).cast("int") - (sign == leaves).cast("int"))
+            entropy = F.when(i >= window - 1, F.log2(F.lit(float(window))) - total / window).otherwise(0.0)
+            return F.struct(counts.alias("counts"), total.alias("sum"), F.greatest(s["peak"], entropy).alias("peak"))
 
-    start = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("peak"))
-    return F.aggregate(F.sequence(F.lit(1), F.greatest(F.length(value), F.lit(1))), start, slide, lambda s: s["peak"])
+        start = F.struct(F.array_repeat(F.lit(0), len(SIGNS)).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("peak"))
+        return F.aggregate(F.sequence(F.lit(0), F.length(value) - 1), start, slide, lambda s: s["peak"])
+
+    return F.when(F.length(value) < window, 0.0).otherwise(_bound(signs, peak))
+
+
+def _mixed(value: Column) -> Column:
+    return value.rlike("[0-9]") & value.rlike("[A-Za-z]")
 
 
 def _looks_random(value: Column, allowed: Sequence[str]) -> Column:
@@ -120,7 +129,7 @@ def _looks_random(value: Column, allowed: Sequence[str]) -> Column:
     suppressed = F.lit(False)
     for pattern in allowed:
         suppressed = suppressed | value.rlike(pattern)
-    return ~suppressed & (peak_entropy(value) >= least)
+    return _mixed(value) & ~suppressed & (peak_entropy(value) >= least)
 
 
 def _random_spans(text: Column, rank: int, allowed: Sequence[str]) -> Column:
@@ -137,7 +146,7 @@ def _random_spans(text: Column, rank: int, allowed: Sequence[str]) -> Column:
             ),
         )
 
-    return _bound(hits, lambda h: F.when(F.size(h) > 0, kept(h)).otherwise(none))
+    return _bound(hits, lambda h: F.when(F.exists(h, _mixed), kept(h)).otherwise(none))
 
 
 def find_secrets(
