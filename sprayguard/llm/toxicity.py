@@ -27,7 +27,7 @@ from sprayguard.sources.io import materialize
 LOOKALIKES = str.maketrans("авекмнорстухіјѕԁαβεικνορτυχı", "abekmhopctyxijsdabeikvoptuxi")
 # Digits and signs that stand for letters inside words.
 SUBSTITUTES = str.maketrans("013457@$!|", "oieastasil")
-INVISIBLE = re.compile("[­​-‏⁠﻿]")
+INVISIBLE = re.compile("[\u00ad\u200b-\u200f\u2060\ufeff]")
 SUBSTITUTED = re.compile(
     r"\d+(?=[^\W\d_])|(?<=[^\W\d_])\d+|(?<!\S)[@$](?=[^\W\d_])|(?<=[^\W\d_])[@$!|]+(?=[^\W\d_])"
 )
