@@ -54,44 +54,50 @@ def treatment_rows(spray_log: DataFrame, export_files: DataFrame, settings: Sett
 
 
 def dated_rows(log_rows: DataFrame, settings: Settings) -> DataFrame:
-    """One row per treatment and reason of the given log rows, dated in the year.
-
-    Reasons are split on exactly ', ' without trimming; a missing reason keeps its row
-    with a NULL reason. Case and spaces are kept, and exact repeats stay.
-    """
-    parsed = parse_log_rows(log_rows, settings)
-    dated = parsed.where(parsed_in_year(F.col("datum"), F.col("treated_on"), settings.year))
-    return dated.select(
-        "farm_id",
-        "file_id",
-        "row_no",
-        "treated_on",
-        "plot",
-        "field",
-        "variety",
-        "product",
-        F.explode_outer(F.split(F.col("reason_text"), ", ")).alias("reason"),
-    )
+    """One row per treatment and reason of the given log rows, dated in the year."""
+    return by_reason(judged_rows(log_rows, settings))
 
 
 def treatment_rejects(spray_log: DataFrame, export_files: DataFrame, settings: Settings) -> DataFrame:
-    """Current-export rows that cannot be used, with the cause.
+    """Current-export rows that cannot be used, with the cause."""
+    return rejected(judged_rows(current_log_rows(spray_log, export_files, settings.year), settings))
+
 
-    'bad_date' for a missing or malformed date; otherwise 'missing_key' when a row dated
-    in the year lacks a field, variety, product or reason. Rows with a good date in another
+def judged_rows(log_rows: DataFrame, settings: Settings) -> DataFrame:
+    """Every log row, parsed, with ``in_year`` and the ``reject_reason`` of those that cannot be used.
+
+    'bad_date' is for a missing or malformed date; otherwise 'missing_key' for a row dated
+    in the year that lacks a field, variety, product or reason. Rows with a good date in another
     year are simply out of scope.
     """
-    parsed = parse_log_rows(current_log_rows(spray_log, export_files, settings.year), settings)
+    in_year = parsed_in_year(F.col("datum"), F.col("treated_on"), settings.year)
     missing_key = (
         F.col("field").isNull() | F.col("variety").isNull() | F.col("product").isNull() | F.col("reason_text").isNull()
     )
-    cause = (
-        F.when(F.col("treated_on").isNull(), F.lit("bad_date"))
-        .when(parsed_in_year(F.col("datum"), F.col("treated_on"), settings.year) & missing_key, F.lit("missing_key"))
+    cause = F.when(F.col("treated_on").isNull(), F.lit("bad_date")).when(in_year & missing_key, F.lit("missing_key"))
+    return parse_log_rows(log_rows, settings).select(
+        *("farm_id", "file_id", "row_no", "datum", "anlage", "mittel", "grund"),
+        *("treated_on", "plot", "field", "variety", "product", "reason_text"),
+        in_year.alias("in_year"),
+        cause.alias("reject_reason"),
     )
-    return (
-        parsed.select("farm_id", "file_id", "row_no", "datum", "anlage", "mittel", "grund", cause.alias("reject_reason"))
-        .where(F.col("reject_reason").isNotNull())
+
+
+def by_reason(judged: DataFrame) -> DataFrame:
+    """One row per treatment and reason of the judged rows that are dated in the year.
+
+    Reasons are split on exactly ', ' without trimming; a missing reason keeps its row
+    with a NULL reason. Case and spaces are kept, and exact repeats stay.
+    """
+    return judged.where("in_year").select(
+        *TREATMENT_COLUMNS[:-1], F.explode_outer(F.split(F.col("reason_text"), ", ")).alias("reason")
+    )
+
+
+def rejected(judged: DataFrame) -> DataFrame:
+    """The judged rows that cannot be used, as they are in the log, with the cause."""
+    return judged.where(F.col("reject_reason").isNotNull()).select(
+        "farm_id", "file_id", "row_no", "datum", "anlage", "mittel", "grund", "reject_reason"
     )
 
 
@@ -239,9 +245,8 @@ def export_quality_summary(spray_log: DataFrame, export_files: DataFrame) -> Dat
 def export_snapshot_diff(spray_log: DataFrame, export_files: DataFrame) -> DataFrame:
     """Lines added or removed between consecutive complete exports of a farm and year.
 
-    Each export's line counts enter once with a plus sign and once, re-keyed to the next
-    export, with a minus sign; one grouped sum then gives every change without a join of
-    the log against itself.
+    Each line count enters with a plus sign for its own export and with a minus sign for the
+    next one; one grouped sum then gives every change without a join of the log against itself.
     """
     from pyspark.sql import Window
 
@@ -256,15 +261,15 @@ def export_snapshot_diff(spray_log: DataFrame, export_files: DataFrame) -> DataF
     )
     lines = list(LOG_LINE_COLUMNS)
     counts = spray_log.groupBy("file_id", *lines).agg(F.count(F.lit(1)).alias("n"))
-    current = counts.join(chain.select("file_id", "prev_file_id"), "file_id").where(
-        F.col("prev_file_id").isNotNull()
+    added = F.when(F.col("prev_file_id").isNotNull(), F.struct("file_id", F.col("n").alias("delta")))
+    removed = F.when(
+        F.col("next_file_id").isNotNull(), F.struct(F.col("next_file_id").alias("file_id"), (-F.col("n")).alias("delta"))
+    )
+    signed = counts.join(chain.select("file_id", "prev_file_id", "next_file_id"), "file_id").select(
+        *lines, F.explode(F.array_compact(F.array(added, removed))).alias("signed")
     )
-    plus = current.select("file_id", *lines, F.col("n").alias("delta"))
-    minus = counts.join(chain.select("file_id", "next_file_id"), "file_id").where(
-        F.col("next_file_id").isNotNull()
-    ).select(F.col("next_file_id").alias("file_id"), *lines, (-F.col("n")).alias("delta"))
     changes = (
-        plus.unionByName(minus)
+        signed.select("signed.*", *lines)
         .groupBy("file_id", *lines)
         .agg(F.sum("delta").alias("delta"))
         .where(F.col("delta") != 0)

@@ -84,12 +84,16 @@ def late_readings(rain_readings: DataFrame, late_hours: int = 24) -> DataFrame:
 
 
 def reading_corrections(rain_readings: DataFrame) -> DataFrame:
-    """Readings delivered more than once whose value changed between deliveries."""
+    """Readings delivered more than once whose value changed between deliveries.
+
+    Of deliveries at the same time, the larger value counts, and any value before none.
+    """
+    larger_first = F.struct("received_at", F.col("rain_mm").isNull().alias("none"), (-F.col("rain_mm")).alias("order"), "rain_mm")
     grouped = rain_readings.groupBy("station_id", "ts").agg(
         F.count(F.lit(1)).alias("n_deliveries"),
         F.countDistinct("rain_mm").alias("n_values"),
         F.max(F.col("rain_mm").isNull().cast("int")).alias("has_null"),
-        F.min(F.struct("received_at", "rain_mm")).alias("first"),
+        F.min(larger_first).alias("first"),
         F.max(F.struct("received_at", "rain_mm")).alias("final"),
     )
     return grouped.where((F.col("n_deliveries") > 1) & (F.col("n_values") + F.col("has_null") > 1)).select(

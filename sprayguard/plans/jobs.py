@@ -27,15 +27,13 @@ def current_exports(spark: SparkSession, base_dir: str, settings: Settings | Non
     return choose_current_exports(OrchardTables(spark, base_dir).export_files())
 
 def treatment_rows(spark: SparkSession, base_dir: str, settings: Settings | None = None) -> DataFrame:
-    """Normalised treatment rows of the current exports, written as a table.
+    """Normalised treatment rows of the current exports, from the log written as a table.
 
-    Unusable rows are written alongside, to a rejects table, so they are quarantined
-    rather than lost.
+    Unusable rows are kept in that table, apart, so they are quarantined rather than lost.
     """
     plan = _plan(spark, base_dir, settings)
-    rows = write_table(plan.treatments, "treatment_rows")
-    write_table(plan.rejects, "treatment_rejects")
-    return rows
+    plan.write_log()
+    return plan.treatments
 
 def treatment_rejects(spark: SparkSession, base_dir: str, settings: Settings | None = None) -> DataFrame:
     """Current-export rows that cannot be used, with the reason."""
@@ -158,7 +156,7 @@ def protection_status(spark: SparkSession, base_dir: str, settings: Settings | N
     """The status table: catalogs validated, rejects quarantined, status written."""
     plan = _plan(spark, base_dir, settings)
     plan.validate_catalogs()
-    write_table(plan.rejects, "treatment_rejects")
+    plan.write_log()
     return plan.status
 
 def farm_weather_coverage(spark: SparkSession, base_dir: str, settings: Settings | None = None) -> DataFrame:

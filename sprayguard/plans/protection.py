@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sprayguard.functions import naive_timestamp
 from sprayguard.operators import catalogs, overview, status, treatments, weather
-from sprayguard.sources.io import materialize
+from sprayguard.sources.io import materialize, write_table
 from sprayguard.settings import Settings
 from sprayguard.sources.tables import OrchardTables
 
@@ -51,13 +51,26 @@ class ProtectionPlan:
     def intervals(self) -> DataFrame:
         return self.intervals_for(self.settings.current_season)
 
+    @cached_property
+    def log(self) -> DataFrame:
+        """Every row of the current exports, parsed and judged."""
+        rows = treatments.current_log_rows(self.tables.spray_log(), self.tables.export_files(), self.settings.year)
+        return treatments.judged_rows(rows, self.settings)
+
+    def write_log(self) -> None:
+        """Write the judged log in one pass, unusable rows in folders of their own.
+
+        Steps that are built after this read what was written instead of parsing the log again.
+        """
+        self.log = write_table(self.log, "treatment_log", partition_by=["reject_reason"])
+
     @cached_property
     def treatments(self) -> DataFrame:
-        return treatments.treatment_rows(self.tables.spray_log(), self.tables.export_files(), self.settings)
+        return treatments.by_reason(self.log)
 
     @cached_property
     def rejects(self) -> DataFrame:
-        return treatments.treatment_rejects(self.tables.spray_log(), self.tables.export_files(), self.settings)
+        return treatments.rejected(self.log)
 
     @cached_property
     def last(self) -> DataFrame:

@@ -1,11 +1,10 @@
 WITH g AS (
     SELECT station_id, ts, count(*) AS n_deliveries,
-           count(DISTINCT COALESCE(CAST(rain_mm AS VARCHAR), 'null')) AS n_values,
-           arg_min(rain_mm, received_at) AS first_value_any
+           count(DISTINCT COALESCE(CAST(rain_mm AS VARCHAR), 'null')) AS n_values
     FROM rain_readings GROUP BY ALL
 ), ordered AS (
     SELECT station_id, ts, rain_mm,
-           row_number() OVER (PARTITION BY station_id, ts ORDER BY received_at ASC, rain_mm ASC NULLS FIRST) AS first_rank,
+           row_number() OVER (PARTITION BY station_id, ts ORDER BY received_at ASC, rain_mm DESC NULLS LAST) AS first_rank,
            row_number() OVER (PARTITION BY station_id, ts ORDER BY received_at DESC, rain_mm DESC NULLS LAST) AS final_rank
     FROM rain_readings
 )
