@@ -20,7 +20,8 @@ from sprayguard.sources.io import materialize
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
-OPEN_SEQUENCES = 65_536
+# Sequences that a task keeps open. More hardly save any: see ``pack_documents``.
+OPEN_SEQUENCES = 64
 # Pieces that one task places. More tasks leave more sequences half empty at their end.
 PIECES_PER_TASK = 20_000
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -56,11 +57,11 @@ class BestFit:
             space, sequence = self.capacity, self.n_sequences
             self.n_sequences += 1
         if left := space - length:
-            if self.n_open >= self.most_open:
-                self._take((self.spaces & -self.spaces).bit_length() - 1)
             self.free[left].append(sequence)
             self.spaces |= 1 << left
             self.n_open += 1
+            if self.n_open > self.most_open:
+                self._take((self.spaces & -self.spaces).bit_length() - 1)
         return sequence, self.capacity - space
 
 
@@ -119,8 +120,9 @@ def pack_documents(
     ``tokenizer`` is a definition as ``word_tokens.read_tokenizer`` gives it. A null or empty
     text is just the end mark; repeated rows are packed as often as they come. Only the sizes of
     pieces are shuffled, unless ``with_ids`` asks for the ids. Each task gets about
-    ``pieces_per_task`` pieces at random and places long ones first, so only the last few
-    sequences of a task stay partly empty. Sequence ids are unique but have gaps.
+    ``pieces_per_task`` pieces at random and places them online, in the order of their documents,
+    whatever comes later. Its memory is that of ``most_open`` sequences. Sequence ids are unique
+    but have gaps.
     """
     pieces = materialize(
         tokenized_pieces(docs, tokenizer, capacity, end_id, with_ids, id_col, text_col), "tokenized-pieces"
@@ -143,6 +145,6 @@ def pack_documents(
     # Partition numbers come from the rows: a task that runs again gives the same sequences.
     task = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(tasks)).alias("task")
     dealt = pieces.select("*", task).repartitionByRange(tasks, "task").sortWithinPartitions(
-        "task", F.desc("length"), "doc_id", "piece", "ids_crc32"
+        "task", "doc_id", "piece", "start", "length", "ids_crc32"
     )
     return dealt.mapInArrow(of_task, PIECE + ", ids array<int>" * with_ids + ", sequence_id long, offset long")
