@@ -25,6 +25,8 @@ SIZES = (2, 3, 4)
 CHUNK = 1 << 20
 # Labelled rows per language that the model is fitted on, as an expected number.
 SAMPLE_PER_LANGUAGE = 1000
+# Languages that a model can tell apart: those with the most labelled rows.
+MOST_LANGUAGES = 1000
 # Share of the sample that is kept for calibration.
 CALIBRATION = 0.2
 EPOCHS = 4
@@ -143,30 +145,32 @@ def fit_language_model(
     text_col: str = "text",
     lang_col: str = "lang",
     per_language: int = SAMPLE_PER_LANGUAGE,
+    most_languages: int = MOST_LANGUAGES,
 ) -> Model:
-    """A model of about ``per_language`` rows of each language, or all it has, picked by a hash of their ids.
+    """A model of about ``per_language`` different rows of each language, or all it has, picked by a hash.
 
-    Rows without a language or a letter teach nothing. What reaches the driver is at most one
-    count per hash bucket and row, however long the texts are.
+    Rows without a language or a letter teach nothing, and repeated rows teach once. Of more than
+    ``most_languages`` languages, those with the most rows are learned. What reaches the driver is
+    at most one count per hash bucket and picked row, however long the texts are.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row"))
     rows = rows.where(F.col("lang").isNotNull())
-    # One row per language, so the table fits any task.
-    sizes = F.broadcast(rows.groupBy("lang").agg(F.count("*").alias("n")))
-    found = rows.join(sizes, "lang").where(F.pmod(F.xxhash64("id"), F.col("n")) < per_language).select("lang", "text")
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(most_languages)
+    found = rows.join(F.broadcast(sizes), "lang").where(F.pmod("row", F.col("n")) < per_language)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"], strict=True):
+            for lang, text, row in zip(batch["lang"], batch["text"], batch["row"], strict=True):
                 total = np.zeros(BUCKETS, np.int64)
                 for buckets in subwords(text.as_py()):
                     total += np.bincount(buckets, minlength=BUCKETS)
                 seen = np.flatnonzero(total)
                 if len(seen):
-                    columns = [seen.astype("<i4").tobytes(), total[seen].astype("<f4").tobytes()]
-                    yield pa.record_batch([pa.array([lang.as_py()]), *([c] for c in columns)], ["lang", "buckets", "counts"])
+                    columns = [lang.as_py(), row.as_py(), seen.astype("<i4").tobytes(), total[seen].astype("<f4").tobytes()]
+                    yield pa.record_batch([pa.array([c]) for c in columns], ["lang", "row", "buckets", "counts"])
 
-    sample = found.mapInArrow(counted, "lang string, buckets binary, counts binary").collect()
+    seen = found.mapInArrow(counted, "lang string, row long, buckets binary, counts binary")
+    sample = seen.groupBy("lang", "row").agg(F.first("buckets").alias("buckets"), F.first("counts").alias("counts")).collect()
     sample = sorted((r["lang"], bytes(r["buckets"]), bytes(r["counts"])) for r in sample)
     if not sample:
         return Model((), np.zeros((BUCKETS, 0), np.float32), np.zeros(0), 1.0, 1.0)

@@ -5,7 +5,9 @@ So at least 5 positional bytes match, and an inverted index over positional byte
 such pair. The index posts a fingerprint under groups of 4 byte positions rather than single
 bytes, which would put one 256th of all rows into each list: the 14 groups whose positions
 XOR to 0 have the property that any 3 positions lie in exactly one of them, and the rest of
-the positions is again one of them. Whatever 3 bytes differ, one whole group matches.
+the positions is again one of them. Whatever 3 bytes differ, one whole group matches. Pairs that
+meet in a list have their matching positional bytes tallied, and only those that reach the
+guaranteed number are verified on their bits.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from sprayguard.sources.io import materialize
 BYTE_GROUPS = tuple(g for g in combinations(range(8), 4) if g[0] ^ g[1] ^ g[2] ^ g[3] == 0)
 MAX_BITS = 3
 HASH_SEED = 42
+# The lowest bit of each byte.
+LOWEST_BITS = np.uint64(0x0101010101010101)
 # Fingerprints of one index list that are compared in one task; longer lists are cut into
 # cells of this size and every pair of cells is compared.
 CELL = 4096
@@ -66,6 +70,14 @@ def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", te
     return rows.mapInArrow(of_batches, "id long, fingerprint long")
 
 
+def matching_bytes(shared: np.ndarray) -> np.ndarray:
+    """How many of the 8 positional bytes match, for pairs of fingerprints XORed into ``shared``."""
+    differing = shared | shared >> np.uint64(4)
+    differing |= differing >> np.uint64(2)
+    differing |= differing >> np.uint64(1)
+    return 8 - np.bitwise_count(differing & LOWEST_BITS)
+
+
 def _linked(prints: np.ndarray, max_bits: int) -> np.ndarray:
     """For each fingerprint, the first one of its linked group within this array."""
     root = np.full(len(prints), -1)
@@ -77,7 +89,8 @@ def _linked(prints: np.ndarray, max_bits: int) -> np.ndarray:
         while todo:
             at = todo.pop()
             shared = prints ^ prints[at]
-            near = np.flatnonzero((root < 0) & (np.bitwise_count(shared) <= max_bits))
+            likely = np.flatnonzero((root < 0) & (matching_bytes(shared) >= 8 - max_bits))
+            near = likely[np.bitwise_count(shared[likely]) <= max_bits]
             root[near] = first
             todo.extend(near.tolist())
     return root

@@ -6,7 +6,7 @@ import corpus_pipeline
 import numpy as np
 from pyspark.sql import functions as F
 
-from sprayguard.llm import chat_format, piece_sampling, quality_rules, token_counts
+from sprayguard.llm import chat_format, language_id, piece_sampling, quality_rules, simhash, token_counts
 from sprayguard.llm.word_tokens import read_tokenizer
 from sprayguard.sources.io import BatchLog
 
@@ -81,3 +81,27 @@ def test_cheap_rules_that_reject_much_come_first(spark):
     rules = [quality_rules.Rule("dear", dear), quality_rules.Rule("never", F.length("text") < 0), quality_rules.Rule("cheap", F.length("text") > 0)]
     assert quality_rules.order_rules(docs, rules)[0].name == "cheap"
     assert [r.name for r in quality_rules.order_rules(docs.limit(0), rules)] == ["dear", "never", "cheap"]
+
+
+def test_languages_are_learned_from_rows_that_share_an_id(spark):
+    known = {"en": "the leaves and the trees in the rain", "de": "die Blätter und die Bäume im Regen"}
+    docs = [(None, f"{known[lang]} {n}", lang) for n in range(400) for lang in known] + [(1, "la feuille", "fr")] * 30
+    table = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    learned = []
+    train, language_id.train = language_id.train, lambda rows: learned.extend(rows) or train(rows)
+    try:
+        model = language_id.fit_language_model(table, per_language=100)
+        two = language_id.fit_language_model(table, per_language=100, most_languages=2)
+    finally:
+        language_id.train = train
+    n = Counter(lang for lang, _, _ in learned)
+    assert model.languages == ("de", "en", "fr") and two.languages == ("de", "en")
+    assert n["fr"] == 1 and all(120 < n[lang] < 280 for lang in known)  # about 100 in each of two models
+
+
+def test_matching_bytes_are_tallied_by_position():
+    rng = np.random.default_rng(0)
+    a, b = rng.integers(0, 256, (2, 1000, 8), np.uint8)
+    b = np.where(rng.random((1000, 8)) < 0.6, a, b)
+    found = simhash.matching_bytes((a.view("<u8") ^ b.view("<u8")).ravel())
+    assert found.tolist() == (a == b).sum(axis=1).tolist()
