@@ -29,6 +29,8 @@ THRESHOLD = 0.9
 SORTINGS, SMALL, PLANES, BESIDE = 10, 10_000, 30, 8
 # Neighbours kept for each vector, and rounds of refinement after the first sortings.
 NEIGHBOURS, ROUNDS = 5, 2
+# Neighbours of one vector that are compared with each other; of more, each cell of about this size is.
+GROUP = 64
 # Vectors compared at once; larger groups are cut into cells, and every pair of cells is compared.
 CELL = 1024
 # Vectors of the recall audit, which are compared with all rows, and the share of links to find.
@@ -149,24 +151,26 @@ def first_pairs(vectors: DataFrame, seed: int, threshold: float = THRESHOLD, sor
 
 def nearest(pairs: DataFrame, most: int = NEIGHBOURS, threshold: float = THRESHOLD) -> DataFrame:
     """The ``most`` nearest neighbours ``b`` of every ``a``; if all are links, also the ``most`` nearest beyond its links."""
-    distinct = pairs.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
+    distinct = pairs.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).withColumn("linked", F.col("cosine") >= threshold)
+    nearest_first = (F.desc("cosine"), "b")
+    # The first choice is made before rows move, so a vector with very many pairs fills no task.
+    place = F.row_number().over(Window.partitionBy("a", "linked").orderBy(*nearest_first))
+    chosen = distinct.withColumn("place", place).where(F.col("place") <= most)
     of_a = Window.partitionBy("a")
-    place = F.row_number().over(of_a.orderBy(F.desc("cosine"), "b"))
-    links = F.count_if(F.col("cosine") >= threshold).over(of_a)
-    beyond = F.col("place") - F.col("links")
-    kept = (F.col("place") <= most) | ((F.col("links") >= most) & beyond.between(1, most))
-    return distinct.withColumns({"place": place, "links": links}).where(kept).drop("place", "links")
+    places = {"place": F.row_number().over(of_a.orderBy(*nearest_first)), "links": F.count_if("linked").over(of_a)}
+    return chosen.withColumns(places).where((F.col("place") <= most) | (F.col("links") >= most)).select("a", "b", "cosine")
 
 
 def refined_pairs(graph: DataFrame, vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Near pairs among each vector's neighbours, in both directions, and itself.
+    """Near pairs among each vector's neighbours, in both directions.
 
     A vector that is a neighbour of very many has its group dealt into cells, so that no group
     grows with the data.
     """
-    both = graph.select("a", "b").union(graph.select("b", "a"))
-    cell = F.pmod(F.xxhash64("b"), F.ceil(F.count("*").over(Window.partitionBy("a")) / 64))
-    met = both.distinct().withColumn("cell", cell).select(F.xxhash64("a", "cell").alias("group"), F.col("b").alias("id"))
+    both = graph.select("a", "b").union(graph.select("b", "a")).distinct()
+    large = both.groupBy("a").agg(F.count("*").alias("n")).where(F.col("n") > GROUP)
+    cell = F.pmod(F.xxhash64("b"), F.ceil(F.coalesce("n", F.lit(1)) / GROUP))
+    met = both.join(large, "a", "left").select(F.xxhash64("a", cell).alias("group"), F.col("b").alias("id"))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "group"):
