@@ -167,7 +167,8 @@ def refined_pairs(graph: DataFrame, vectors: DataFrame, threshold: float = THRES
     A vector that is a neighbour of very many has its group dealt into cells, so that no group
     grows with the data.
     """
-    both = graph.select("a", "b").union(graph.select("b", "a")).distinct()
+    graph = materialize(graph.select("a", "b"), "neighbour-lists")
+    both = graph.union(graph.select("b", "a")).distinct()
     large = both.groupBy("a").agg(F.count("*").alias("n")).where(F.col("n") > GROUP)
     cell = F.pmod(F.xxhash64("b"), F.ceil(F.coalesce("n", F.lit(1)) / GROUP))
     met = both.join(large, "a", "left").select(F.xxhash64("a", cell).alias("group"), F.col("b").alias("id"))
