@@ -26,6 +26,7 @@ from sprayguard.operators import catalogs, status, treatments
 from sprayguard.operators.rain import bucket_part, time_of_day_seconds
 from sprayguard.operators.refresh_history import changes_by_farm
 from sprayguard.settings import Settings
+from sprayguard.sources.exports import current_exports
 from sprayguard.sources.io import BatchLog, materialize
 from sprayguard.streaming.ingest import landed_files
 from sprayguard.streaming.rain_daily import bucket_rain, newest_versions, reading_stream
@@ -139,9 +140,10 @@ class StatusRefresh:
 
     def _governing(self, exported: DataFrame) -> DataFrame:
         """Governing treatments of the given farms, from the newest of all their exports so far."""
-        listing = self.log("listing").read().drop("batch_id").join(exported, "farm_id", "left_semi")
-        log = self.log_rows.join(listing.select("file_id", "farm_id").distinct(), "file_id")
-        last = treatments.last_application(treatments.treatment_rows(log, listing, self.settings), self.settings)
+        listing = self.log("listing").read().join(exported, "farm_id", "left_semi")
+        newest = current_exports(listing, self.settings.year).select("file_id", "farm_id")
+        log = self.log_rows.join(catalogs.bounded_broadcast(newest), "file_id")
+        last = treatments.last_application(treatments.dated_rows(log, self.settings), self.settings)
         return status.governing_treatment(last, self.rain_lookup, self.intervals, self.settings)
 
     def _status(self, touched: DataFrame, before: int | None = None) -> DataFrame:
