@@ -38,3 +38,16 @@ def test_compressed_tables_are_not_broadcast_by_file_size(spark, tmp_path):
         assert "BroadcastHashJoin" not in _plan(table.join(table.withColumnRenamed("text", "other"), "k"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_refresh_audit_compares_rain_per_treatment_day(spark, tmp_path):
+    folder = write_tables(
+        spark, str(tmp_path), export_files=EXPORTS[:1], farm_stations=[(1, "Hof", "s1", ts("2024-01-01"))],
+        spray_log=[log_row(n, "01/05/2025", f"{field} Gala 2010", "Delan", "Apfelschorf") for n, field in enumerate(("Feld", "Hang"))],
+        rain_readings=[("s1", ts("2025-05-01 10:00"), 1.0, ts("2025-05-01 11:00")), ("s1", ts("2025-05-03 10:00"), 2.0, ts("2025-05-03 11:00"))],
+    )
+    plan = jobs.ProtectionPlan(spark, folder)
+    t = plan.tables
+    found = refresh_changes(t.spray_log(), t.export_files(), plan.season_readings, t.farm_stations(), plan.rain_lookup, plan.intervals, plan.settings)
+    assert "n_cells" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.refresh_day.day, r.new_export, r.new_readings, r.n_changed) for r in found.collect()} == {(1, True, True, 2), (3, False, True, 2)}
