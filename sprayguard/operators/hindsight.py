@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sprayguard.operators.overview import METRICS, metric_level
 from sprayguard.operators.rain import changes_from, range_totals
 from sprayguard.operators.status import CELL
-from sprayguard.operators.timeline import day_ranges, governing_days, with_daily_values
+from sprayguard.operators.timeline import day_ranges, each_day, governing_ranges, with_daily_values
 from sprayguard.operators.treatments import dated_rows, tracked, usable
 from sprayguard.operators.weather import RAIN_DECIMAL, delivery_changes
 from sprayguard.settings import Settings
@@ -86,7 +86,7 @@ def report_hindsight(
     rows = dated_rows(spray_log.join(snapshots.select("file_id").distinct(), "file_id", "left_semi"), settings)
     applied = tracked(usable(rows), settings).select("file_id", *CELL, "product", "treated_on").distinct()
     applied = materialize(applied.join(snapshots, "file_id"), "hindsight_applications")
-    cells = governing_days(applied, rain_lookup, intervals_by_season, settings, ("view", "file_id")).drop("file_id")
+    cells = each_day(governing_ranges(applied, rain_lookup, intervals_by_season, settings, ("view", "file_id"))).drop("file_id")
     cells = materialize(cells.join(farms.select("farm_id", "station_id"), "farm_id", "left"), "hindsight_cells")
 
     totals = materialize(range_totals(series, day_ranges(cells, cut), cut), "hindsight_rain")

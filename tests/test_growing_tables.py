@@ -40,6 +40,22 @@ def test_compressed_tables_are_not_broadcast_by_file_size(spark, tmp_path):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_timeline_moves_ranges_and_adds_days_last(spark, tmp_path):
+    folder = write_tables(
+        spark, str(tmp_path), export_files=EXPORTS[:1], farm_stations=[(1, "Hof", "s1", ts("2024-01-01"))],
+        spray_log=[log_row(1, "02/05/2025", "Feld Gala 2010", "Delan", "Apfelschorf"), log_row(2, "05/05/2025", "Hang Gala 2010", "Delan", "Apfelschorf")],
+        rain_readings=[("s1", ts("2025-05-03 10:00"), 2.0, ts("2025-05-03 11:00"))],
+    )
+    days = Settings(timeline_first_day=dt.date(2025, 5, 2), timeline_last_day=dt.date(2025, 5, 6))
+    found = jobs.status_timeline(spark, folder, days)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert -1 < plan.find("Generate explode(sequence") < plan.find("Join ")
+    levels = {(r.day.day, r.field): r.rain_level for r in found.collect()}
+    # No reading since the second field's treatment, but some since the first one's.
+    assert sorted(levels) == [(2, "Feld"), (3, "Feld"), (4, "Feld"), (5, "Feld"), (5, "Hang"), (6, "Feld"), (6, "Hang")]
+    assert levels[5, "Hang"] is not None and levels[5, "Hang"] == levels[5, "Feld"]
+
+
 def test_refresh_audit_compares_rain_per_treatment_day(spark, tmp_path):
     folder = write_tables(
         spark, str(tmp_path), export_files=EXPORTS[:1], farm_stations=[(1, "Hof", "s1", ts("2024-01-01"))],
