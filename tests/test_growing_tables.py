@@ -56,6 +56,14 @@ def test_timeline_moves_ranges_and_adds_days_last(spark, tmp_path):
     assert levels[5, "Hang"] is not None and levels[5, "Hang"] == levels[5, "Feld"]
 
 
+def test_snapshot_diff_moves_lines_once(spark):
+    rows = [log_row(1, "02/05/2025", "Feld Gala 2010", "Delan", "Apfelschorf", file_id=1), log_row(1, "02/05/2025", "Feld Gala 2010", "Delan", "Apfelschorf", file_id=2)]
+    found = export_snapshot_diff(_log(spark, [*rows, log_row(2, "03/05/2025", None, "Delan", None, file_id=2)]), _files(spark))
+    moved = [line for line in _plan(found).splitlines() if "Exchange hashpartitioning" in line and "mittel" in line]
+    assert len(moved) == 1
+    assert [(r.file_id, r.prev_file_id, r.change, r.datum, r.n) for r in found.collect()] == [(2, 1, "added", "03/05/2025", 1)]
+
+
 def test_refresh_audit_compares_rain_per_treatment_day(spark, tmp_path):
     folder = write_tables(
         spark, str(tmp_path), export_files=EXPORTS[:1], farm_stations=[(1, "Hof", "s1", ts("2024-01-01"))],
