@@ -31,13 +31,13 @@ def ingest_landed_exports(
 
     ``log_rows`` holds the decoded rows of every export keyed by ``file_id`` (without a
     farm column; the listing supplies it); each micro-batch's files select theirs with a
-    stream-static join. The stream remembers the ids of all files it has taken in, so a file that
+    stream-static join by hash, which sorts none of the log. The stream remembers the ids of all files it has taken in, so a file that
     is listed again later, in whatever folder, adds nothing. The Parquet file sink records committed files in its metadata
     log, so a restart neither repeats nor loses a file and readers never see a partial
     batch. Returns the started query.
     """
     once = files.select("file_id", "path", "ctime", "farm_id").dropDuplicates(["file_id"])
-    rows = once.join(log_rows, "file_id").select(*RAW_COLUMNS)
+    rows = once.hint("shuffle_hash").join(log_rows, "file_id").select(*RAW_COLUMNS)
     writer = (
         rows.writeStream.format("parquet")
         .outputMode("append")

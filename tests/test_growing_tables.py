@@ -64,6 +64,18 @@ def test_snapshot_diff_moves_lines_once(spark):
     assert [(r.file_id, r.prev_file_id, r.change, r.datum, r.n) for r in found.collect()] == [(2, 1, "added", "03/05/2025", 1)]
 
 
+def test_ingest_does_not_sort_the_log(spark, tmp_path):
+    _files(spark).write.parquet(str(tmp_path / "listing"))
+    log = _log(spark, [log_row(1, "02/05/2025", "Feld Gala 2010", "Delan", "Apfelschorf")]).drop("farm_id")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        query = ingest_landed_exports(landed_files(spark, str(tmp_path / "listing")), log, str(tmp_path / "raw"), str(tmp_path / "checkpoint"))
+        query.awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin" in query._jsq.explainInternal(False) and spark.read.parquet(str(tmp_path / "raw")).count() == 1
+
+
 def test_refresh_audit_compares_rain_per_treatment_day(spark, tmp_path):
     folder = write_tables(
         spark, str(tmp_path), export_files=EXPORTS[:1], farm_stations=[(1, "Hof", "s1", ts("2024-01-01"))],
