@@ -76,6 +76,13 @@ def test_ingest_does_not_sort_the_log(spark, tmp_path):
     assert "ShuffledHashJoin" in query._jsq.explainInternal(False) and spark.read.parquet(str(tmp_path / "raw")).count() == 1
 
 
+def test_quality_summary_groups_many_lines_together(spark):
+    rows = [log_row(n, "02/05/2025", "Feld Gala 2010", "Delan", None if n == 1 else "Apfelschorf") for n in (1, 1, 2, 64, 200)]
+    found = export_quality_summary(_log(spark, rows), _files(spark))
+    assert "row_no#" not in "".join(line for line in _plan(found).splitlines() if "Exchange" in line)
+    assert {r.file_id: (r.n_rows, r.null_reason, r.exact_repeats, r.years) for r in found.collect()} == {1: (5, 2, 1, [2025]), 2: (0, 0, 0, [])}
+
+
 def test_refresh_audit_compares_rain_per_treatment_day(spark, tmp_path):
     folder = write_tables(
         spark, str(tmp_path), export_files=EXPORTS[:1], farm_stations=[(1, "Hof", "s1", ts("2024-01-01"))],
