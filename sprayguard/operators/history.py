@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sprayguard.operators.catalogs import bounded_broadcast
 from sprayguard.operators.treatments import parse_log_rows
 from sprayguard.settings import Settings
 from sprayguard.sources.exports import current_exports
@@ -23,11 +24,11 @@ def parse_history(spray_log: DataFrame, export_files: DataFrame, csv_rows: DataF
     in another year are dropped; those without a valid date keep the text in ``datum``.
     """
     chosen = current_exports(export_files).select("farm_id", "year", "file_id")
-    exported = spray_log.join(chosen.select("file_id", F.col("year").alias("log_year")), "file_id").select(
+    exported = spray_log.join(bounded_broadcast(chosen.select("file_id", F.col("year").alias("log_year"))), "file_id").select(
         F.lit("export").alias("source"), F.col("file_id").alias("source_id"), "row_no", "farm_id", "log_year", *_LOG_TEXTS
     )
     covered = chosen.select("farm_id", F.col("year").alias("jahr"))
-    kept_as_csv = csv_rows.join(covered, ["farm_id", "jahr"], "left_anti").select(
+    kept_as_csv = csv_rows.join(bounded_broadcast(covered), ["farm_id", "jahr"], "left_anti").select(
         F.lit("csv").alias("source"),
         F.col("csv_id").alias("source_id"),
         F.col("line_no").alias("row_no"),

@@ -83,6 +83,15 @@ def test_quality_summary_groups_many_lines_together(spark):
     assert {r.file_id: (r.n_rows, r.null_reason, r.exact_repeats, r.years) for r in found.collect()} == {1: (5, 2, 1, [2025]), 2: (0, 0, 0, [])}
 
 
+def test_partitioned_tables_are_written_without_sorting(spark, monkeypatch):
+    name, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    before = spark.conf.get(name)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: (seen.append(int(spark.conf.get(name))), write(self, *a, **k)))
+    found = write_table(spark.range(10).selectExpr("id", "id % 2 AS part"), "parts", partition_by=["part"])
+    assert seen[0] >= 2 and spark.conf.get(name) == before
+    assert found.where("part = 1").count() == 5
+
+
 def test_refresh_audit_compares_rain_per_treatment_day(spark, tmp_path):
     folder = write_tables(
         spark, str(tmp_path), export_files=EXPORTS[:1], farm_stations=[(1, "Hof", "s1", ts("2024-01-01"))],
