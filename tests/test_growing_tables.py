@@ -83,6 +83,15 @@ def test_quality_summary_groups_many_lines_together(spark):
     assert {r.file_id: (r.n_rows, r.null_reason, r.exact_repeats, r.years) for r in found.collect()} == {1: (5, 2, 1, [2025]), 2: (0, 0, 0, [])}
 
 
+def test_history_joins_a_log_without_sorting_it(spark, monkeypatch):
+    from sprayguard.operators import catalogs
+    from sprayguard.operators.treatments import current_log_rows
+
+    monkeypatch.setattr(catalogs.bounded_broadcast, "__defaults__", (0,))
+    found = current_log_rows(_log(spark, [log_row(1, "02/05/2025", "Feld Gala 2010", "Delan", "Apfelschorf", file_id=2)]), _files(spark), 2025)
+    assert "ShuffledHashJoin" in _plan(found) and found.count() == 1
+
+
 def test_partitioned_tables_are_written_without_sorting(spark, monkeypatch):
     name, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
     before = spark.conf.get(name)
