@@ -8,6 +8,7 @@ exploded into days, after all joins. Rain comes from the same prefix sums as the
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,22 +43,22 @@ def governing_ranges(
     """The governing treatments of each cell, with thresholds, and the replayed days that each one governs.
 
     ``applied`` has the cell columns, ``product`` and ``treated_on``. With ``snapshot`` columns,
-    every snapshot is replayed by itself, from its ``valid_from`` to its ``valid_to`` day.
+    every snapshot is replayed by itself.
     """
-    rows = None
-    for season, first, last in season_spans(settings):
-        span = with_thresholds(applied.where(F.col("treated_on") <= F.lit(last)), rain_lookup, intervals_by_season[season], settings)
-        span = span.withColumns({"span_first": F.lit(first), "span_last": F.lit(last)})
-        rows = span if rows is None else rows.unionByName(span)
+    spans = F.array(*(
+        F.struct(F.lit(season).alias("season"), F.lit(first).alias("span_first"), F.lit(last).alias("span_last"))
+        for season, first, last in season_spans(settings)
+    ))
+    rows = applied.select("*", F.inline(spans)).where("treated_on <= span_last")
+    intervals = reduce(DataFrame.unionByName, (rules.withColumn("season", F.lit(season)) for season, rules in intervals_by_season.items()))
+    rows = with_thresholds(rows, rain_lookup, intervals, settings, ("season",))
     latest_first = Window.partitionBy(*snapshot, *CELL, "span_first").orderBy(
         F.col("treated_on").desc(), F.col("rain_max").desc(), F.col("days_max").desc(), F.col("product").asc()
     )
     # The first row of a date governs it; the row before that one has the next later date.
     rows = rows.withColumn("later", F.lag("treated_on").over(latest_first)).where("later IS NULL OR later <> treated_on")
-    starts, ends = ["treated_on", "span_first"], [F.date_sub("later", 1), "span_last"]
-    if snapshot:
-        starts, ends = [*starts, "valid_from"], [*ends, "valid_to"]
-    rows = rows.withColumns({"from_day": F.greatest(*starts), "to_day": F.least(*ends)}).where("from_day <= to_day")
+    from_day, to_day = F.greatest("treated_on", "span_first"), F.least(F.date_sub("later", 1), "span_last")
+    rows = rows.withColumns({"from_day": from_day, "to_day": to_day}).where("from_day <= to_day")
     return rows.select(
         *snapshot, *CELL, "product", "treated_on", "days_min", "days_max", "rain_min", "rain_max", "from_day", "to_day"
     )
@@ -68,29 +69,6 @@ def each_day(ranges: DataFrame) -> DataFrame:
     return ranges.withColumn("day", F.explode(F.sequence("from_day", "to_day"))).drop("from_day", "to_day")
 
 
-def day_ranges(cells: DataFrame, cut: int) -> DataFrame:
-    """The stretches of rain that cells need: from each treatment's midnight to the day's reporting time."""
-    return cells.where(F.col("station_id").isNotNull()).select(
-        "station_id", F.col("treated_on").alias("lo_day"), F.lit(0).alias("lo_part"),
-        F.col("day").alias("hi_day"), F.lit(1 if cut else 0).alias("hi_part"),
-    ).distinct()
-
-
-def with_daily_values(cells: DataFrame, totals: DataFrame, snapshot: tuple[str, ...] = ()) -> DataFrame:
-    """``cells`` with ``days_since`` and ``rain_since`` as the status has them on each day.
-
-    ``totals`` has ``rain`` and ``n_any`` by station, ``lo_day`` and ``hi_day``. A farm's earliest
-    treatment has the longest stretch, so the most readings tell whether the farm has any.
-    """
-    totals = totals.select(*snapshot, "station_id", F.col("lo_day").alias("treated_on"), F.col("hi_day").alias("day"), "rain", "n_any")
-    firsts = cells.groupBy(*snapshot, "farm_id", "station_id", "day").agg(F.min("treated_on").alias("treated_on"))
-    keys = [*snapshot, "station_id", "treated_on", "day"]
-    farm_data = firsts.join(totals, keys).select(*snapshot, "farm_id", "day", (F.col("n_any") > 0).alias("has_data"))
-    rain = F.when(F.col("has_data"), F.coalesce(F.col("rain"), F.lit(0).cast(RAIN_DECIMAL))).cast(RAIN_DECIMAL)
-    joined = cells.join(totals.drop("n_any"), keys, "left").join(farm_data, [*snapshot, "farm_id", "day"], "left")
-    return joined.withColumns({"rain_since": rain, "days_since": F.datediff("day", "treated_on")})
-
-
 def station_days(series: DataFrame, settings: Settings) -> DataFrame:
     """Running rain of each station and day of the year, up to the end of the period.
 
@@ -132,8 +110,6 @@ def status_timeline(
 ) -> DataFrame:
     """One row per replayed day and cell with a treatment by then: product, date, levels."""
     applied = tracked(usable(treatments), settings).select(*CELL, "product", "treated_on").distinct()
-    if len(intervals_by_season) > 1:  # read once for each season
-        applied = materialize(applied, "timeline_applications")
     rain = materialize(station_days(series, settings), "timeline_rain")
     cells = governing_ranges(applied, rain_lookup, intervals_by_season, settings).join(farms.select("farm_id", "station_id"), "farm_id", "left")
     starts = rain.select("station_id", F.col("day").alias("treated_on"), "rain_before", "fed_from")

@@ -1,6 +1,7 @@
 """Jobs whose memory and disk must not grow faster than their tables."""
 
 import datetime as dt
+import re
 
 from builders import log_row, ts, write_tables
 from pyspark.sql import DataFrameWriter
@@ -56,6 +57,24 @@ def test_timeline_moves_ranges_and_adds_days_last(spark, tmp_path):
     assert levels[5, "Hang"] is not None and levels[5, "Hang"] == levels[5, "Feld"]
 
 
+def test_hindsight_moves_ranges_and_compares_days_last(spark, tmp_path):
+    feld, hang = ("01/05/2025", "Feld Gala 2010", "Delan", "Apfelschorf"), ("01/05/2025", "Hang Gala 2010", "Delan", "Apfelschorf")
+    folder = write_tables(
+        spark, str(tmp_path), export_files=EXPORTS, farm_stations=[(1, "Hof", "s1", ts("2024-01-01"))],
+        spray_log=[log_row(1, *feld), log_row(1, *feld, file_id=2), log_row(2, *hang, file_id=2)],
+        rain_readings=[("s1", ts("2025-05-01 10:00"), 40.0, ts("2025-05-03 09:00"))],
+    )
+    days = Settings(timeline_first_day=dt.date(2025, 4, 30), timeline_last_day=dt.date(2025, 5, 4))
+    found = jobs.report_hindsight(spark, folder, days)
+    moved = [line for line in _plan(found).splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any(re.search(r"\bday#", line) for line in moved)
+    # The second field was entered a day late, and the rain came in for the third day's report.
+    assert {(r.day.day, r.field, r.metric, r.level_then, r.level_now) for r in found.collect()} == {
+        (1, "Feld", "rain", "none", "red"), (1, "Hang", "days", None, "none"), (1, "Hang", "rain", None, "red"),
+        (2, "Feld", "rain", "none", "red"), (2, "Hang", "rain", "none", "red"),
+    }
+
+
 def test_snapshot_diff_moves_lines_once(spark):
     rows = [log_row(1, "02/05/2025", "Feld Gala 2010", "Delan", "Apfelschorf", file_id=1), log_row(1, "02/05/2025", "Feld Gala 2010", "Delan", "Apfelschorf", file_id=2)]
     found = export_snapshot_diff(_log(spark, [*rows, log_row(2, "03/05/2025", None, "Delan", None, file_id=2)]), _files(spark))
